@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.session import run_folder
+from landfall.session import run_folder, stage
 from landfall.sources.landed import (bind_fields, header_lines, is_data_file, key_parts, landed_records,
                                      record_fields)
 from landfall.tables import item_columns, read_table
@@ -38,9 +38,13 @@ def empty_snapshot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def parsed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every landed record, split into fields and bound to the item column specs."""
+    """Every landed record, split into fields and bound to the item column specs.
+
+    The parse is written once to the shared root; the reports built on it read
+    that table instead of re-running the parse in every branch of their plans.
+    """
     records = record_fields(landed_records(read_table(spark, sf_dir, "landed_lines")))
-    return bind_fields(records, item_columns(spark, sf_dir))
+    return stage(spark, bind_fields(records, item_columns(spark, sf_dir)), "parsed_records")
 
 
 def snapshot_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

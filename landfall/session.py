@@ -49,3 +49,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/landfall/{name}-{uuid.uuid4().hex}"
+
+
+def stage(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet below the shared root and read it back.
+
+    Used where a costly intermediate result feeds several branches of a plan:
+    the written table cuts the lineage, so the work runs once and a lost executor
+    never forces it to be recomputed.
+    """
+    path = run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

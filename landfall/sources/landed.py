@@ -42,43 +42,59 @@ def is_data_file(key: Column | str) -> Column:
     return F.lower(F.substring_index(k, "/", -1)).endswith(F.lit("csv"))
 
 
+def _chunk_carries(lines: DataFrame) -> DataFrame:
+    """Per file chunk: the quote state and the record start carried in from earlier chunks.
+
+    Each chunk is summarised on its own for both possible incoming quote states
+    (closed or open): its parity, and the last line that would start a record.
+    The summary collects at most ``chunk_lines`` small pairs per chunk.  A window
+    over the chunks of a file (one row per chunk) then resolves the real
+    incoming state of every chunk and the last record start before it.
+    """
+    def step(acc, e):
+        parity = acc["parity"]
+        return F.struct(
+            (parity + e["q"]).alias("parity"),
+            F.when(parity % 2 == 0, e["line_no"]).otherwise(acc["s0"]).alias("s0"),
+            F.when(parity % 2 == 1, e["line_no"]).otherwise(acc["s1"]).alias("s1"))
+
+    zero = F.struct(F.lit(0).cast("long").alias("parity"), F.lit(None).cast("long").alias("s0"),
+                    F.lit(None).cast("long").alias("s1"))
+    summary = (lines.groupBy("key", "chunk")
+               .agg(F.array_sort(F.collect_set(F.struct("line_no", "q"))).alias("pairs"))
+               .select("key", "chunk", F.aggregate("pairs", zero, step).alias("s")))
+    before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    with_state = summary.withColumn("open_in", F.coalesce(F.sum("s.parity").over(before), F.lit(0)) % 2)
+    last_start = F.when(F.col("open_in") == 0, F.col("s.s0")).otherwise(F.col("s.s1"))
+    return (with_state.withColumn("last_start", last_start)
+            .withColumn("start_in", F.max("last_start").over(before))
+            .select("key", "chunk", "open_in", "start_in"))
+
+
 def landed_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """One row per record of every landed data file, header lines excluded.
 
     Returns ``key, line_no`` (first line of the record), ``n_lines``, ``record``
     (its lines joined with a line feed, as landed), plus ``source_schema``,
-    ``target_table`` and ``run_stamp`` taken from the key.
+    ``target_table`` and ``run_stamp`` taken from the key.  Exact copies of a
+    line (same key and line number) count once.
     """
     base = (lines.where(is_data_file("key"))
-            .dropDuplicates(["key", "line_no"])
             .select("key", "line_no", "line",
                     unescaped_quote_parity("line").alias("q"),
                     ((F.col("line_no") - F.lit(1)) / F.lit(chunk_lines)).cast("long").alias("chunk")))
-
-    # Quote parity carried into each chunk from the chunks before it.
-    by_chunk = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (base.groupBy("key", "chunk").agg(F.sum("q").alias("chunk_q"))
-             .withColumn("q_before", F.coalesce(F.sum("chunk_q").over(by_chunk), F.lit(0)))
-             .drop("chunk_q"))
+    carries = _chunk_carries(base.select("key", "chunk", "line_no", "q"))
 
     in_chunk = Window.partitionBy("key", "chunk").orderBy("line_no")
+    copy_no = F.row_number().over(Window.partitionBy("key", "chunk", "line_no").orderBy("line"))
+    unique = base.withColumn("_copy", copy_no).where(F.col("_copy") == 1).drop("_copy")
     before_line = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    starts = (base.join(carry, ["key", "chunk"])
-              .withColumn("open_before",
-                          (F.col("q_before") + F.coalesce(F.sum("q").over(before_line), F.lit(0))) % 2)
-              .withColumn("is_start", F.col("open_before") == 0))
-
-    # First line of the record each line belongs to: the last start at or before it,
-    # carried across chunks the same way.
-    last_start = (starts.groupBy("key", "chunk")
-                  .agg(F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("chunk_start"))
-                  .withColumn("start_before", F.max("chunk_start").over(by_chunk))
-                  .drop("chunk_start"))
     up_to_line = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    tagged = (starts.join(last_start, ["key", "chunk"])
-              .withColumn("start", F.coalesce(
-                  F.max(F.when(F.col("is_start"), F.col("line_no"))).over(up_to_line),
-                  F.col("start_before"))))
+    open_before = (F.col("open_in") + F.coalesce(F.sum("q").over(before_line), F.lit(0))) % 2
+    tagged = (unique.join(carries, ["key", "chunk"], "left")
+              .withColumn("is_start", open_before == 0)
+              .withColumn("start", F.coalesce(F.max(F.when(F.col("is_start"), F.col("line_no"))).over(up_to_line),
+                                              F.col("start_in"))))
 
     records = (tagged.where(F.col("start") > 1)  # line 1 of every file is its header
                .groupBy("key", F.col("start").alias("line_no"))
@@ -136,12 +152,15 @@ def bind_fields(records: DataFrame, specs: list) -> DataFrame:
     ``specs`` are rows with ``position``, ``target_column`` and ``target_type``.
     Adds one typed column per spec, ``reason`` (null, ``field_count`` or
     ``bad_value``) and ``bad_column`` (first column whose value does not convert).
-    Text passes the load rule before conversion.
+    Text passes the load rule before conversion; each field's text is computed
+    once and shared by its typed value and its check.
     """
     n = len(specs)
+    texts = records.withColumns({f"_t{s.position}": load_rule(F.try_element_at(F.col("fields"), F.lit(s.position)))
+                                 for s in specs})
     typed, bad = {}, []
     for spec in specs:
-        raw = load_rule(F.try_element_at(F.col("fields"), F.lit(spec.position)))
+        raw = F.col(f"_t{spec.position}")
         dtype = spark_type(spec.target_type)
         value = raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)
         typed[spec.target_column] = value
@@ -149,7 +168,8 @@ def bind_fields(records: DataFrame, specs: list) -> DataFrame:
             bad.append(F.when(raw.isNotNull() & value.isNull(), F.lit(spec.target_column)))
     bad_column = F.coalesce(*bad) if bad else F.lit(None).cast("string")
     count_ok = F.col("n_fields") == F.lit(n)
-    return (records.withColumns(typed)
+    return (texts.withColumns(typed)
             .withColumn("bad_column", F.when(count_ok, bad_column))
             .withColumn("reason", F.when(~count_ok, F.lit("field_count"))
-                        .when(F.col("bad_column").isNotNull(), F.lit("bad_value"))))
+                        .when(F.col("bad_column").isNotNull(), F.lit("bad_value")))
+            .drop(*[f"_t{s.position}" for s in specs]))
