@@ -101,6 +101,25 @@ def ledger_failure(ledger: DataFrame, failures: DataFrame) -> DataFrame:
         F.lit(1).alias("seq")))
 
 
+def run_state_aggregates() -> list[Column]:
+    """Aggregates of one run's events: ``opened_at`` and the chosen event ``cur``.
+
+    Both are min/max, so they are idempotent (repeated events change nothing)
+    and usable in a streaming aggregation as well as a batch one.
+    """
+    others = [c for c in LEDGER_COLUMNS if c not in ("seq", "status", "logged_at", "run_id")]
+    chosen = F.struct(F.col("seq"), status_rank(F.col("status")).alias("rank"),
+                      F.col("status"), F.col("logged_at"), *[F.col(c) for c in others])
+    return [F.min(F.when(F.col("seq") == 0, F.col("logged_at"))).alias("opened_at"), F.max(chosen).alias("cur")]
+
+
+def run_state_columns() -> list[Column]:
+    """The ledger columns of the chosen event, plus ``opened_at`` and ``closed_at``."""
+    return [*[F.col(f"cur.{c}").alias(c) if c != "run_id" else F.col("run_id") for c in LEDGER_COLUMNS],
+            F.col("opened_at"),
+            F.when(F.col("cur.status") != F.lit(IN_PROGRESS), F.col("cur.logged_at")).alias("closed_at")]
+
+
 def ledger_current(ledger: DataFrame) -> DataFrame:
     """The current state of every opened run, with ``opened_at`` and ``closed_at``.
 
@@ -108,17 +127,9 @@ def ledger_current(ledger: DataFrame) -> DataFrame:
     events need no separate de-duplication pass, and partial aggregation keeps
     the shuffle to one row per run and map task.
     """
-    others = [c for c in LEDGER_COLUMNS if c not in ("seq", "status", "logged_at", "run_id")]
-    chosen = F.struct(F.col("seq"), status_rank(F.col("status")).alias("rank"),
-                      F.col("status"), F.col("logged_at"), *[F.col(c) for c in others])
-    current = (ledger.groupBy("run_id")
-               .agg(F.min(F.when(F.col("seq") == 0, F.col("logged_at"))).alias("opened_at"),
-                    F.max(chosen).alias("cur"))
-               .where(F.col("opened_at").isNotNull()))
-    return current.select(
-        *[F.col(f"cur.{c}").alias(c) if c != "run_id" else F.col("run_id") for c in LEDGER_COLUMNS],
-        "opened_at",
-        F.when(F.col("cur.status") != F.lit(IN_PROGRESS), F.col("cur.logged_at")).alias("closed_at"))
+    return (ledger.groupBy("run_id").agg(*run_state_aggregates())
+            .where(F.col("opened_at").isNotNull())
+            .select(*run_state_columns()))
 
 
 def append_events(events: DataFrame, ledger_path: str) -> str:
