@@ -11,9 +11,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC composition of each value; null stays null."""
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
