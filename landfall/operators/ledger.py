@@ -38,6 +38,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampNTZType()),
 ])
 LEDGER_COLUMNS = LEDGER_SCHEMA.names
+# The columns of a run as the ledger view shows it: every event column but the event time.
+RUN_COLUMNS = [c for c in LEDGER_COLUMNS if c != "logged_at"]
 RUN_LABELS = ["run_stamp", "job_name", "source_database", "source_table", "source_schema",
               "target_table", "service", "load_type"]
 
@@ -115,7 +117,7 @@ def run_state_aggregates() -> list[Column]:
 
 def run_state_columns() -> list[Column]:
     """The ledger columns of the chosen event, plus ``opened_at`` and ``closed_at``."""
-    return [*[F.col(f"cur.{c}").alias(c) if c != "run_id" else F.col("run_id") for c in LEDGER_COLUMNS],
+    return [*[F.col(f"cur.{c}").alias(c) if c != "run_id" else F.col("run_id") for c in RUN_COLUMNS],
             F.col("opened_at"),
             F.when(F.col("cur.status") != F.lit(IN_PROGRESS), F.col("cur.logged_at")).alias("closed_at")]
 

@@ -127,3 +127,93 @@ def approx_top_changed_items(spark: SparkSession, sf_dir: str, k: int = 10) -> D
     per_item = (read_table(spark, sf_dir, "item_changes").select(*VERSION_KEY).distinct()
                 .groupBy("item_no").agg(F.count(F.lit(1)).alias("approx_versions")))
     return per_item.orderBy(F.desc("approx_versions"), "item_no").limit(k)
+
+
+# Reference SQL (DuckDB) of the version reports; the tests compare each report with it.
+
+VERSIONS_SQL = """
+WITH firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_no, row_version ORDER BY entry_no) AS rn FROM item_changes)
+  WHERE rn = 1),
+captures AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT item_no, row_version, captured_at AS first_captured_at, run_stamp AS first_run_stamp,
+           row_number() OVER (PARTITION BY item_no, row_version ORDER BY captured_at, entry_no) AS rn
+    FROM item_changes)
+  WHERE rn = 1),
+counts AS (
+  SELECT item_no, row_version, count(*) AS captures, count(DISTINCT entry_no) AS entries
+  FROM item_changes GROUP BY ALL)
+SELECT f.*, c.first_captured_at, c.first_run_stamp, n.captures, n.entries
+FROM firsts f JOIN captures c USING (item_no, row_version) JOIN counts n USING (item_no, row_version)
+"""
+
+
+def _on_versions(select: str) -> str:
+    return f"WITH versions AS ({VERSIONS_SQL})\n{select}"
+
+
+LATEST_VERSION_SQL = _on_versions("""
+SELECT item_no, row_version, description, unit_price, blocked, item_category_code, last_datetime_modified,
+       versions, captures_all::BIGINT AS captures
+FROM (SELECT *, row_number() OVER (PARTITION BY item_no ORDER BY last_datetime_modified DESC, row_version DESC)
+                  AS rn,
+             count(*) OVER (PARTITION BY item_no) AS versions,
+             sum(captures) OVER (PARTITION BY item_no) AS captures_all
+      FROM versions)
+WHERE rn = 1""")
+
+CAPTURE_DEDUP_SQL = _on_versions("""
+SELECT item_no, row_version, last_datetime_modified AS modified_at, first_captured_at, first_run_stamp,
+       captures, entries
+FROM versions""")
+
+LATE_CAPTURES_SQL = _on_versions("""
+SELECT item_no, row_version, last_datetime_modified AS modified_at, first_captured_at,
+       (epoch_us(first_captured_at) - epoch_us(last_datetime_modified)) / 3600000000.0 AS delay_hours
+FROM versions
+WHERE (epoch_us(first_captured_at) - epoch_us(last_datetime_modified)) / 3600000000.0 > 168""")
+
+SCD2_HISTORY_SQL = _on_versions("""
+SELECT item_no, row_version, last_datetime_modified AS valid_from,
+       lead(last_datetime_modified) OVER w AS valid_to,
+       row_number() OVER w = count(*) OVER (PARTITION BY item_no) AS is_current,
+       description, unit_price, blocked
+FROM versions
+WINDOW w AS (PARTITION BY item_no ORDER BY last_datetime_modified, row_version)""")
+
+PRICE_CHANGES_SQL = _on_versions("""
+SELECT item_no, row_version, last_datetime_modified AS changed_at, old_price, unit_price AS new_price,
+       last_modified_by_user AS changed_by
+FROM (SELECT *, lag(unit_price) OVER w AS old_price, row_number() OVER w AS n
+      FROM versions WINDOW w AS (PARTITION BY item_no ORDER BY last_datetime_modified, row_version))
+WHERE n > 1 AND unit_price IS DISTINCT FROM old_price""")
+
+DAILY_PRICE_CHANGES_SQL = f"""
+WITH changes AS ({PRICE_CHANGES_SQL})
+SELECT CAST(changed_at AS DATE) AS day, count(*) AS price_changes, count(DISTINCT item_no) AS items_changed
+FROM changes GROUP BY ALL
+"""
+
+USER_DAILY_SQL = _on_versions("""
+SELECT last_modified_by_user AS "user", CAST(last_datetime_modified AS DATE) AS day, count(*) AS versions,
+       count(DISTINCT item_no) AS items
+FROM versions GROUP BY ALL""")
+
+CAPTURE_GAPS_SQL = """
+WITH days AS (SELECT DISTINCT strptime(substr(run_stamp, 1, 8), '%Y%m%d')::DATE AS day FROM item_changes),
+span AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM days),
+missing AS (SELECT day FROM span WHERE day NOT IN (SELECT day FROM days)),
+islands AS (SELECT day, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS island FROM missing)
+SELECT day, CAST(count(*) OVER (PARTITION BY island) AS INTEGER) AS gap_days FROM islands
+"""
+
+SEVEN_DAY_EXTRACT_SQL = """
+SELECT item_no, description, unit_price, unit_price_including_vat, unit_cost, blocked, item_category_code,
+       vendor_no, veg, CAST(last_date_modified AS DATE) AS last_date_modified
+FROM (SELECT *, row_number() OVER (PARTITION BY item_no
+                                   ORDER BY last_datetime_modified DESC, row_version DESC, entry_no DESC) AS rn
+      FROM item_changes WHERE captured_at <= TIMESTAMP '2026-07-01 01:30:00')
+WHERE rn = 1 AND CAST(last_date_modified AS DATE) >= DATE '2026-06-24'
+"""

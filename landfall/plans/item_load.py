@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from landfall.functions.dialect import binary_from_display
 from landfall.functions.temporal import TWENTY_FOUR_HOUR, timestamp_text
 from landfall.functions.text import load_rule
-from landfall.operators.ledger import (LEDGER_COLUMNS, append_events, ledger_current, ledger_failure,
+from landfall.operators.ledger import (RUN_COLUMNS, append_events, ledger_current, ledger_failure,
                                        ledger_open, ledger_success, read_ledger)
 from landfall.operators.refresh import publish_version, stage_version
 from landfall.session import run_folder
@@ -140,7 +140,7 @@ def _message(exc: Exception) -> str:
 def run_row(spark: SparkSession, ledger_path: str, run_id: str) -> DataFrame:
     """The current ledger row of one run (the ledger columns only)."""
     return (ledger_current(read_ledger(spark, ledger_path)).where(F.col("run_id") == F.lit(run_id))
-            .select(*LEDGER_COLUMNS))
+            .select(*RUN_COLUMNS))
 
 
 def source_labels(ledger: DataFrame, job_name: str) -> dict:

@@ -154,3 +154,59 @@ def timestamp_text_12h(spark: SparkSession, sf_dir: str) -> DataFrame:
         timestamp_text("last_datetime_modified", TWENTY_FOUR_HOUR).alias("modified_24h"),
         timestamp_text("last_time_modified", TWELVE_HOUR).alias("time_12h"),
         timestamp_text("last_time_modified", TWENTY_FOUR_HOUR).alias("time_24h"))
+
+
+# Reference SQL (DuckDB) of the item reports; the tests compare each report with it.
+# Characters up to U+0020 are trimmed with a regular expression over that range.
+
+_TRIM = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+_CATEGORY = ("CASE WHEN upper(" + _TRIM.format(c="item_category_code") + ") IN ('', 'NULL') THEN NULL "
+             "ELSE upper(" + _TRIM.format(c="item_category_code") + ") END")
+
+CATEGORY_SUMMARY_SQL = f"""
+SELECT {_CATEGORY} AS category, count(*) AS items, count(*) FILTER (WHERE blocked = 1) AS blocked_items,
+       min(unit_price) AS min_price, max(unit_price) AS max_price, avg(unit_price)::DOUBLE AS avg_price
+FROM item_source GROUP BY ALL
+"""
+
+VENDOR_COUNTS_SQL = f"""
+SELECT {_TRIM.format(c="vendor_no")} AS vendor, count(*) AS items,
+       count(*) FILTER (WHERE blocked = 1) AS blocked_items, count(DISTINCT {_CATEGORY}) AS categories
+FROM item_source
+WHERE {_TRIM.format(c="vendor_no")} <> ''
+GROUP BY ALL
+"""
+
+VAT_CONSISTENCY_SQL = """
+SELECT item_no, unit_price, unit_price_including_vat AS price_incl_vat, price_includes_vat
+FROM item_source
+WHERE unit_price > 0 AND unit_price_including_vat IS NOT NULL
+  AND ((price_includes_vat = 1 AND unit_price_including_vat <> unit_price)
+       OR (price_includes_vat = 0 AND unit_price_including_vat < unit_price))
+"""
+
+ACTIVE_ITEMS_SQL = f"""
+SELECT item_no, {_CATEGORY} AS category
+FROM item_source
+WHERE (lifecycle_starting_date IS NULL OR CAST(lifecycle_starting_date AS DATE) = DATE '1753-01-01'
+       OR CAST(lifecycle_starting_date AS DATE) <= DATE '2026-07-01')
+  AND (lifecycle_ending_date IS NULL OR CAST(lifecycle_ending_date AS DATE) = DATE '1753-01-01'
+       OR CAST(lifecycle_ending_date AS DATE) >= DATE '2026-07-01')
+  AND coalesce(blocked, 0) <> 1 AND coalesce(sales_blocked, 0) <> 1
+"""
+
+SEARCH_MISMATCH_SQL = f"""
+SELECT item_no, description, search_description
+FROM item_source
+WHERE {_TRIM.format(c="coalesce(search_description, '')")} <>
+      upper({_TRIM.format(c="coalesce(description, '')")})
+"""
+
+TIMESTAMP_TEXT_SQL = """
+SELECT item_no,
+       strftime(last_datetime_modified, '%Y-%m-%d %I:%M:%S') AS modified_12h,
+       strftime(last_datetime_modified, '%Y-%m-%d %H:%M:%S') AS modified_24h,
+       strftime(last_time_modified, '%Y-%m-%d %I:%M:%S') AS time_12h,
+       strftime(last_time_modified, '%Y-%m-%d %H:%M:%S') AS time_24h
+FROM item_source
+"""

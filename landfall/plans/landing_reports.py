@@ -140,3 +140,22 @@ def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.when(status == "changed", changed).otherwise(F.array().cast("array<string>"))
                         .alias("changed_columns"))
             .where(F.col("status").isNotNull()))
+
+
+# Reference SQL (DuckDB) of the listing reports; the tests compare each report with it.
+
+MANIFEST_SQL = """
+SELECT key AS path, split_part(key, '/', 1) AS source_schema, split_part(key, '/', 2) AS target_table,
+       split_part(key, '/', 3) AS run_stamp, string_split(key, '/')[-1] AS file_name, max(size) AS size
+FROM landed_files
+WHERE lower(string_split(key, '/')[-1]) LIKE '%csv'
+GROUP BY key
+"""
+
+HEADER_ONLY_FILES_SQL = """
+SELECT key, split_part(key, '/', 1) AS source_schema, split_part(key, '/', 3) AS run_stamp
+FROM landed_lines
+WHERE lower(string_split(key, '/')[-1]) LIKE '%csv'
+GROUP BY key
+HAVING count(DISTINCT line_no) = 1 AND min(line_no) = 1
+"""

@@ -198,3 +198,146 @@ def ledger_vs_landing_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     no_files = ok_runs.join(with_files, keys, "left_anti").withColumn("issue", F.lit("success_without_files"))
     no_success = with_files.join(ok_runs, keys, "left_anti").withColumn("issue", F.lit("files_without_success"))
     return no_files.unionByName(no_success)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the reports return; the tests compare each report with it.
+
+CURRENT_RUNS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM load_ledger),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY run_id
+    ORDER BY seq DESC,
+             CASE status WHEN 'Failed' THEN 3 WHEN 'Success' THEN 2 WHEN 'Inprogress' THEN 1 ELSE 0 END DESC,
+             status DESC, logged_at DESC, run_stamp DESC, job_name DESC, source_database DESC,
+             source_table DESC, source_schema DESC, target_table DESC, source_rows DESC, target_rows DESC,
+             service DESC, load_type DESC, comment DESC) AS rn
+  FROM ev),
+opened AS (SELECT run_id, min(logged_at) AS opened_at FROM ev WHERE seq = 0 GROUP BY run_id)
+SELECT r.run_stamp, r.job_name, r.source_database, r.source_table, r.source_schema, r.target_table,
+       r.source_rows, r.target_rows, r.service, r.status, r.load_type, r.comment, r.run_id, r.seq,
+       o.opened_at, CASE WHEN r.status <> 'Inprogress' THEN r.logged_at END AS closed_at
+FROM ranked r JOIN opened o USING (run_id)
+WHERE r.rn = 1
+"""
+
+
+def _on_current(select: str) -> str:
+    return f"WITH cur AS ({CURRENT_RUNS_SQL})\n{select}"
+
+
+RUN_DURATIONS_SQL = _on_current("""
+SELECT run_id, job_name, source_schema, run_stamp, status, opened_at, closed_at,
+       (epoch_us(closed_at) - epoch_us(opened_at)) / 1e6 AS duration_seconds
+FROM cur""")
+
+DAILY_OUTCOMES_SQL = _on_current("""
+SELECT job_name, source_schema, CAST(opened_at AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'Success') AS succeeded,
+       count(*) FILTER (WHERE status = 'Failed') AS failed,
+       count(*) FILTER (WHERE status = 'Inprogress') AS in_progress
+FROM cur GROUP BY ALL""")
+
+FAILURE_RATE_SQL = _on_current("""
+SELECT job_name, count(*) AS runs, count(*) FILTER (WHERE status = 'Failed') AS failed,
+       count(*) FILTER (WHERE status = 'Inprogress') AS stalled,
+       (count(*) FILTER (WHERE status = 'Failed'))::DOUBLE / count(*) AS failure_rate
+FROM cur GROUP BY job_name""")
+
+FAILURE_REASONS_SQL = _on_current("""
+SELECT job_name, regexp_extract(comment, '^[A-Za-z0-9_.]*', 0) AS error_class, count(*) AS failures,
+       min(closed_at) AS first_seen, max(closed_at) AS last_seen
+FROM cur WHERE status = 'Failed' GROUP BY ALL""")
+
+COUNT_MISMATCH_SQL = _on_current("""
+SELECT run_id, job_name, source_schema, run_stamp, source_rows, target_rows, source_rows - target_rows AS row_diff
+FROM cur WHERE status = 'Success' AND source_rows <> target_rows""")
+
+SAME_MINUTE_SQL = """
+SELECT job_name, source_schema, run_stamp, count(DISTINCT run_id) AS n_runs,
+       list_sort(list(DISTINCT run_id)) AS run_ids
+FROM load_ledger WHERE seq = 0
+GROUP BY ALL HAVING count(DISTINCT run_id) > 1
+"""
+
+ORPHAN_OUTCOMES_SQL = """
+SELECT run_id, job_name, run_stamp, status, source_rows, target_rows, logged_at
+FROM (SELECT DISTINCT * FROM load_ledger
+      WHERE seq > 0 AND run_id NOT IN (SELECT run_id FROM load_ledger WHERE seq = 0))
+"""
+
+FLIPPED_OUTCOMES_SQL = """
+WITH runs AS (
+  SELECT run_id,
+         min(job_name) FILTER (WHERE seq = 0) AS job_name,
+         min(run_stamp) FILTER (WHERE seq = 0) AS run_stamp,
+         count(*) FILTER (WHERE seq = 0) AS opens,
+         min(logged_at) FILTER (WHERE status = 'Success') AS success_at,
+         min(logged_at) FILTER (WHERE status = 'Failed') AS failed_at,
+         max(source_rows) FILTER (WHERE status = 'Success') AS lost_source_rows
+  FROM load_ledger GROUP BY run_id)
+SELECT run_id, job_name, run_stamp, success_at, failed_at, lost_source_rows
+FROM runs WHERE opens > 0 AND success_at IS NOT NULL AND failed_at IS NOT NULL
+"""
+
+FRESHNESS_SQL = _on_current("""
+SELECT job_name, source_schema, last_success_at,
+       floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(last_success_at)) / 3600000000)::BIGINT
+         AS hours_since
+FROM (SELECT job_name, source_schema,
+             max(closed_at) FILTER (WHERE status = 'Success' AND closed_at <= TIMESTAMP '2026-07-01 00:00:00')
+               AS last_success_at
+      FROM cur GROUP BY ALL)""")
+
+DUPLICATE_EVENTS_SQL = """
+SELECT run_id, seq, status, logged_at, count(*) AS copies
+FROM load_ledger
+GROUP BY run_stamp, job_name, source_database, source_table, source_schema, target_table, source_rows,
+         target_rows, service, status, load_type, comment, run_id, seq, logged_at
+HAVING count(*) > 1
+"""
+
+ROW_COUNT_TREND_SQL = _on_current("""
+SELECT run_id, job_name, source_schema, opened_at, source_rows, prev_source_rows,
+       source_rows - prev_source_rows AS change,
+       CASE WHEN prev_source_rows <> 0 THEN (source_rows - prev_source_rows)::DOUBLE / prev_source_rows END
+         AS change_ratio
+FROM (SELECT *, lag(source_rows) OVER (PARTITION BY job_name, source_schema ORDER BY opened_at, run_id)
+                  AS prev_source_rows
+      FROM cur WHERE status = 'Success')""")
+
+STALLED_RUNS_SQL = _on_current("""
+SELECT run_id, job_name, run_stamp, source_schema, target_table, opened_at,
+       floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(opened_at)) / 3600000000)::BIGINT AS open_hours
+FROM cur
+WHERE status = 'Inprogress'
+  AND epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(opened_at) > 6 * 3600000000""")
+
+_FOLDERS = """
+WITH files AS (SELECT key, max(size) AS size FROM landed_files GROUP BY key),
+named AS (SELECT key, size, split_part(key, '/', 1) AS source_schema, split_part(key, '/', 2) AS target_table,
+                 split_part(key, '/', 3) AS run_stamp, string_split(key, '/')[-1] AS name FROM files)
+SELECT source_schema, target_table, run_stamp,
+       count(*) FILTER (WHERE lower(name) LIKE '%csv') AS data_files,
+       coalesce(sum(size) FILTER (WHERE lower(name) LIKE '%csv'), 0)::BIGINT AS data_bytes,
+       bool_or(name = '_SUCCESS') AS has_success,
+       count(*) FILTER (WHERE NOT lower(name) LIKE '%csv' AND name <> '_SUCCESS' AND NOT name LIKE '%.crc')
+         AS other_files
+FROM named GROUP BY ALL
+"""
+
+LANDING_FOLDERS_SQL = _FOLDERS
+
+LEDGER_VS_LANDING_SQL = f"""
+WITH cur AS ({CURRENT_RUNS_SQL}),
+ok AS (SELECT DISTINCT source_schema, target_table, run_stamp FROM cur WHERE status = 'Success'),
+folders AS ({_FOLDERS})
+SELECT source_schema, target_table, run_stamp, 'success_without_files' AS issue FROM ok
+WHERE (source_schema, target_table, run_stamp) NOT IN
+      (SELECT (source_schema, target_table, run_stamp) FROM folders WHERE data_files > 0)
+UNION ALL
+SELECT source_schema, target_table, run_stamp, 'files_without_success' FROM folders
+WHERE data_files > 0 AND (source_schema, target_table, run_stamp) NOT IN
+      (SELECT (source_schema, target_table, run_stamp) FROM ok)
+"""

@@ -71,3 +71,25 @@ def sampled_value_reconcile(spark: SparkSession, sf_dir: str, sample_size: int =
         sample = status.sample(fraction=fraction, seed=seed)
     return sample.agg(F.count(F.lit(1)).alias("sampled_items"),
                       F.avg((F.col("status") == "differs").cast("double")).alias("differing_share"))
+
+
+# Reference SQL (DuckDB) of the count reconciliations; the tests compare each report with it.
+
+_LOADED_CATEGORY = ("CASE WHEN regexp_replace(item_category_code, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') "
+                    "IN ('', 'NULL') THEN NULL "
+                    "ELSE regexp_replace(item_category_code, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') END")
+
+COUNTS_BY_CATEGORY_SQL = f"""
+WITH s AS (SELECT {_LOADED_CATEGORY} AS category, count(*) AS n FROM item_source GROUP BY ALL),
+t AS (SELECT {_LOADED_CATEGORY} AS category, count(*) AS n FROM target_items GROUP BY ALL)
+SELECT coalesce(s.category, t.category) AS category, coalesce(s.n, 0) AS source_rows,
+       coalesce(t.n, 0) AS target_rows, coalesce(s.n, 0) - coalesce(t.n, 0) AS row_diff,
+       coalesce(s.n, 0) = coalesce(t.n, 0) AS is_match
+FROM s FULL OUTER JOIN t ON s.category IS NOT DISTINCT FROM t.category
+"""
+
+TARGET_DUPLICATES_SQL = """
+SELECT item_no, count(*) AS copies, count(DISTINCT t) = 1 AS identical
+FROM target_items t WHERE item_no IS NOT NULL
+GROUP BY item_no HAVING count(*) > 1
+"""
