@@ -45,6 +45,20 @@ def category_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
                  F.avg("unit_price").cast("double").alias("avg_price")))
 
 
+def approx_price_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile unit price per category.
+
+    Quantile sketches are merged per category (partial aggregation, bounded
+    memory per group); each result is a price of that category whose rank is
+    within ``n / accuracy`` of the exact one.
+    """
+    q = F.percentile_approx("unit_price", [0.5, 0.9, 0.99], accuracy)
+    return (_items(spark, sf_dir).where(F.col("unit_price").isNotNull())
+            .groupBy(category_key("item_category_code").alias("category"))
+            .agg(q.alias("q"))
+            .select("category", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
 def vendor_item_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Items, blocked items and categories per vendor."""
     vendor = trim_blank("vendor_no")
