@@ -3,8 +3,8 @@
 ``full_load`` runs the whole job for one table:
 
 1. append an opening ledger event (``Inprogress``);
-2. extract the source with its conversions (the source is read once: the rows
-   are counted by an observation on the landing write);
+2. extract the source with its conversions; the source is read once, and the
+   rows are counted from the landed files;
 3. land a pipe-delimited snapshot under ``<root>/<source_schema>/<table>/<run_stamp>``
    (an existing folder fails the run);
 4. load every data file of that snapshot against the typed target schema (a
