@@ -42,7 +42,7 @@ def _features(num_features: int) -> list:
 
 
 def train_and_predict(items: DataFrame, label: Column, text: Column, labels: list[str] | None = None,
-                      num_features: int = 1 << 16, reg: float = 0.001):
+                      num_features: int = 1 << 14, reg: float = 0.001, max_iter: int = 60):
     """Fit on labelled, not held-out items; predict every item.
 
     Returns (predictions, held-out accuracy).  Predictions keep the input columns
@@ -55,7 +55,7 @@ def train_and_predict(items: DataFrame, label: Column, text: Column, labels: lis
     if labels:
         indexer = StringIndexer(inputCol="label_text", outputCol="label_index", handleInvalid="keep",
                                 stringOrderType="alphabetAsc")
-    lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=200, regParam=reg,
+    lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=max_iter, regParam=reg,
                             family="multinomial", probabilityCol="prob")
     model = Pipeline(stages=[indexer, *_features(num_features), lr]).fit(train)
     fitted_labels = model.stages[0].labels

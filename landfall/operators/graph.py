@@ -7,20 +7,23 @@
 * :func:`connected_components` groups undirected links into components with the
   alternating large-star / small-star rounds of Kiveris et al. (2014).
 
-Each round's state is checkpointed to the shared checkpoint folder, so the plan
-never grows with the number of rounds and a lost executor recomputes one round.
+Each round's state is written as a table below the shared checkpoint folder and
+read back, so the plan never grows with the number of rounds and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.session import stage
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return stage(df.sparkSession, df, "graph-round")
 
 
 def _rounds(n: int) -> int:
@@ -33,8 +36,22 @@ def _jump(state: DataFrame, rounds: int, carry_min: bool = False) -> DataFrame:
     A node is done when ``cur`` has no pointer of its own.  Each round every
     unfinished node takes over the jump of ``cur``; with ``carry_min`` the least
     node seen on the way is kept in ``low``.
+
+    Without ``carry_min`` the rounds stop early: after round k every unfinished
+    node that can finish is at most (unfinished nodes + 2^k) pointers from its
+    end, so once 2^k reaches the number of unfinished nodes one more round
+    finishes all of them, and the rest lie on or lead into loops.
     """
-    for _ in range(rounds):
+    last = None
+    for k in range(rounds):
+        if not carry_min:
+            if last is not None and k > last:
+                break
+            unfinished = state.where(~F.col("done")).count()
+            if unfinished == 0:
+                break
+            if last is None and 2 ** k >= unfinished:
+                last = k
         other = state.select(F.col("node").alias("o_node"), F.col("cur").alias("o_cur"),
                              F.col("dist").alias("o_dist"), F.col("done").alias("o_done"),
                              *([F.col("low").alias("o_low")] if carry_min else []))
@@ -64,9 +81,8 @@ def resolve_pointers(nodes: DataFrame, pointers: DataFrame) -> DataFrame:
       of distinct nodes on the way (tail plus loop).
     """
     known = nodes.select("node").distinct()
-    ptr = pointers.select("node", "target").join(known, "node", "left_semi")
-    n = ptr.count()
-    rounds = _rounds(n)
+    ptr = _cut(pointers.select("node", "target").join(known, "node", "left_semi"))
+    rounds = _rounds(ptr.count())
     pointing = ptr.select(F.col("node").alias("p"))
 
     start = (ptr.join(pointing, F.col("target") == F.col("p"), "left")
@@ -85,7 +101,8 @@ def resolve_pointers(nodes: DataFrame, pointers: DataFrame) -> DataFrame:
     loop_ptr = ptr.join(loop_nodes, "node", "left_semi")
     loop_state = _cut(loop_ptr.select("node", F.col("target").alias("cur"), F.lit(1).cast("long").alias("dist"),
                                       F.lit(False).alias("done"), F.least("node", "target").alias("low")))
-    loop_id = _jump(loop_state, rounds, carry_min=True).select("node", F.col("low").alias("loop"))
+    # A loop is no longer than the number of loop nodes, which bounds the rounds.
+    loop_id = _jump(loop_state, _rounds(loop_state.count()), carry_min=True).select("node", F.col("low").alias("loop"))
     loop_len = loop_id.groupBy("loop").agg(F.count(F.lit(1)).alias("loop_len"))
     on_loop = loop_id.join(loop_len, "loop").select("node", "loop", "loop_len")
 
