@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.temporal import timestamp_to_date as to_date_op
+from landfall.functions.temporal import timestamp_to_text as to_text_op
 from landfall.operators.columns import conform_by_position as conform_op
 from landfall.operators.columns import normalize_nulls as normalize_op
 from landfall.operators.columns import project_columns as project_op
 from landfall.operators.ledger import (FAILED, SUCCESS, ledger_failure as failure_op, ledger_open as open_op,
                                        ledger_success as success_op, opening_events)
+from landfall.operators.reconcile import reconcile_counts as reconcile_op
 from landfall.operators.reconcile import source_row_count as count_op
 from landfall.operators.refresh import full_refresh as refresh_op
 from landfall.operators.refresh import target_row_count as target_count_op
@@ -49,6 +51,25 @@ def timestamp_to_date(spark: SparkSession, sf_dir: str) -> DataFrame:
                       [s.target_column for s in specs if s.conversion == "to_date"])
 
 
+def timestamp_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source item table with its to_text columns rendered in each spec's own pattern.
+
+    The item mapping's pattern is the 12-hour clock without a marker, as the
+    source query renders it.
+    """
+    out = read_table(spark, sf_dir, "item_source")
+    for spec in _specs(spark, sf_dir):
+        if spec.conversion == "to_text":
+            out = to_text_op(out, [spec.target_column], spec.pattern)
+    return out
+
+
+def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Source and warehouse row counts side by side per item type (inventory, service, non-inventory)."""
+    return reconcile_op(read_table(spark, sf_dir, "item_source").select("item_type"),
+                        read_table(spark, sf_dir, "target_items").select("item_type"), ["item_type"])
+
+
 def source_row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of the item extract."""
     return count_op(read_table(spark, sf_dir, "item_source"))
@@ -108,3 +129,17 @@ def ledger_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
     failures = (ledger.where((F.col("status") == FAILED) & (F.col("seq") > 0))
                 .select("run_id", F.col("comment").alias("message"), "logged_at").distinct())
     return failure_op(open_op(_runs(ledger)), failures)
+
+
+# Reference SQL (DuckDB) of the operator queries SQL can state.
+
+ITEM_TYPE_COUNTS_SQL = """
+WITH s AS (SELECT item_type, count(*) AS n FROM item_source GROUP BY ALL),
+t AS (SELECT item_type, count(*) AS n FROM target_items GROUP BY ALL)
+SELECT coalesce(s.item_type, t.item_type) AS item_type, coalesce(s.n, 0) AS source_rows,
+       coalesce(t.n, 0) AS target_rows, coalesce(s.n, 0) - coalesce(t.n, 0) AS row_diff,
+       coalesce(s.n, 0) = coalesce(t.n, 0) AS is_match
+FROM s FULL OUTER JOIN t ON s.item_type IS NOT DISTINCT FROM t.item_type
+"""
+
+SOURCE_COUNT_SQL = "SELECT count(*) AS source_rows FROM item_source"

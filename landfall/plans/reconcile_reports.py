@@ -60,16 +60,28 @@ def sampled_value_reconcile(spark: SparkSession, sf_dir: str, sample_size: int =
                             seed: int = 17) -> DataFrame:
     """Share of items whose warehouse copy differs, estimated from a uniform sample of items.
 
-    The Bernoulli fraction carries a six-sigma margin so the sample holds at least
-    ``sample_size`` items; with fewer items than that, all of them are compared.
+    Only item numbers are touched to size the sample: the items present on both
+    sides are counted on the key column alone.  Items are then drawn by a seeded
+    hash of their number (the same draw on every retry of a task), with a
+    six-sigma margin so the sample holds at least ``sample_size`` items, and the
+    full column comparison runs on the sampled items only.  With fewer items
+    than that, all of them are compared.
     """
-    status = source_target_row_diff(spark, sf_dir).where(F.col("status").isin("differs", "same"))
-    n = status.count()
-    sample = status
+    specs = item_columns(spark, sf_dir)
+    source = read_table(spark, sf_dir, "item_source")
+    target = read_table(spark, sf_dir, "target_items")
+    both = source.select("item_no").join(target.select("item_no").distinct(), "item_no", "left_semi")
+    n = both.count()
     if n > sample_size:
         fraction = min(1.0, (sample_size + 6 * math.sqrt(sample_size) + 10) / n)
-        sample = status.sample(fraction=fraction, seed=seed)
-    return sample.agg(F.count(F.lit(1)).alias("sampled_items"),
+        draw = F.xxhash64(F.col("item_no"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+        keys = both.where(draw < F.lit(fraction))
+        source = source.join(keys, "item_no", "left_semi")
+        target = target.join(keys, "item_no", "left_semi")
+    diffs = item_differences(source, target, specs)
+    columns = [s.target_column for s in specs if s.target_column != "item_no"]
+    status = row_diff_status(diffs, columns).where(F.col("status").isin("differs", "same"))
+    return status.agg(F.count(F.lit(1)).alias("sampled_items"),
                       F.avg((F.col("status") == "differs").cast("double")).alias("differing_share"))
 
 
