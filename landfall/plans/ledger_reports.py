@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.ledger import (FAILED, IN_PROGRESS, LEDGER_COLUMNS, SUCCESS, clean_message,
-                                       hours_between, ledger_current, ledger_failure, seconds_between)
+from landfall.operators.ledger import (FAILED, IN_PROGRESS, LEDGER_COLUMNS, SUCCESS, hours_between,
+                                       ledger_current, ledger_failure, seconds_between)
 from landfall.sources.landed import is_data_file, key_parts
 from landfall.tables import read_table
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from landfall.functions.temporal import TWELVE_HOUR, TWENTY_FOUR_HOUR, timestamp_text
 from landfall.operators.ledger import ledger_current, read_ledger
 from landfall.plans.item_load import LoadSpec, full_load, item_full_load
-from landfall.sources.delimited import delimited_export, delimited_load, read_delimited_text
+from landfall.sources.delimited import delimited_export, delimited_load
 from landfall.sources.snapshots import snapshot_landing, snapshot_manifest
 
 EDGE_TEXT = [(1, "plain", "plain"), (2, None, None), (3, "", None), (4, "NULL", None), (5, "a|b", "a|b"),

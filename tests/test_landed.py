@@ -7,7 +7,6 @@ from collections import Counter
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.plans import landing_reports as LR
 from landfall.sources.landed import landed_records, record_fields
