@@ -33,12 +33,25 @@ def conform_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind the n-th field to the n-th column of ``schema`` and cast it to that type.
 
     A different number of columns is an error; casts are ANSI, so a value that
-    does not convert fails the job instead of turning into null.
+    does not convert fails the job instead of turning into null, whatever the
+    session's ANSI setting.
     """
+    from landfall.sources.delimited import checked_cast
+
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"expected {len(schema.fields)} columns, found {len(df.columns)}")
     renamed = df.toDF(*schema.names)
-    return renamed.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    types = {f.name: f.dataType for f in renamed.schema.fields}
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if types[f.name] == f.dataType:
+            cols.append(c.alias(f.name))
+        elif isinstance(types[f.name], T.StringType):
+            cols.append(checked_cast(c, f.dataType, f.name).alias(f.name))
+        else:
+            cols.append(c.cast(f.dataType).alias(f.name))
+    return renamed.select(*cols)
 
 
 def normalize_nulls(df: DataFrame, token: str = "NULL") -> DataFrame:

@@ -32,6 +32,7 @@ from landfall.operators.ledger import (RUN_COLUMNS, append_events, ledger_curren
 from landfall.operators.refresh import publish_version, stage_version
 from landfall.session import run_folder
 from landfall.sources.delimited import delimited_export, delimited_load, read_delimited_text
+from landfall.sources.jdbc import Split, jdbc_query_scan
 from landfall.sources.landed import spark_type
 from landfall.sources.snapshots import run_stamp, snapshot_manifest, snapshot_path
 from landfall.tables import item_columns, read_table
@@ -54,6 +55,10 @@ class LoadSpec:
     service: str = "glue"
     load_type: str = "Full Load"
     to_text_pattern: str = TWENTY_FOUR_HOUR
+    # A JDBC source: connection options, the extract query and an optional split.
+    source_options: dict | None = None
+    source_query: str | None = None
+    source_split: Split | None = None
 
 
 def extract(source: DataFrame, specs: list, to_text_pattern: str = TWENTY_FOUR_HOUR,
@@ -98,16 +103,22 @@ class CountMismatch(RuntimeError):
     """The target version does not hold as many rows as were extracted."""
 
 
-def full_load(spark: SparkSession, source: DataFrame, specs: list, spec: LoadSpec,
+def full_load(spark: SparkSession, source: DataFrame | None, specs: list, spec: LoadSpec,
               run_time: dt.datetime, run_id: str | None = None, clock=dt.datetime.now) -> DataFrame:
     """Run the audited full load once; return the run's ledger row as it ends.
 
+    ``source`` is the table to load; when it is None the spec's JDBC query is
+    read instead (inside the run, so a failed connection is recorded too).
     Raises after recording ``Failed`` if any step fails or the counts differ.
     """
     run_id = run_id or str(uuid.uuid4()).upper()
     stamp = run_stamp(run_time)
     append_events(ledger_open(_runs(spark, spec, stamp, run_id, run_time)), spec.ledger_path)
     try:
+        if source is None:
+            if not (spec.source_options and spec.source_query):
+                raise ValueError("no source: give a DataFrame or the spec's JDBC options and query")
+            source = jdbc_query_scan(spark, spec.source_options, spec.source_query, spec.source_split)
         landed = snapshot_path(spec.landing_root, spec.source_schema, spec.target_table, stamp)
         source_rows = delimited_export(extract(source, specs, spec.to_text_pattern, binary_as_hex=True), landed)
         if snapshot_manifest(spark, landed).limit(1).count() == 0:
