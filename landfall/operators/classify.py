@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, IndexToString
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,31 +41,32 @@ def _features(num_features: int) -> list:
             IDF(inputCol="tf", outputCol="features", minDocFreq=1)]
 
 
-def train_and_predict(items: DataFrame, label: Column, text: Column, labels: list[str] | None = None,
-                      num_features: int = 1 << 14, reg: float = 0.001, max_iter: int = 60):
+def train_and_predict(items: DataFrame, label: Column, text: Column, num_features: int = 1 << 14,
+                      reg: float = 0.001, max_iter: int = 60):
     """Fit on labelled, not held-out items; predict every item.
 
-    Returns (predictions, held-out accuracy).  Predictions keep the input columns
-    and add ``label``, ``held_out``, ``predicted`` (never null) and ``probability``
-    (probability of the predicted class).
+    The classes are the distinct labels of the training items (a short list,
+    collected to index them).  Returns (predictions, class labels, held-out
+    accuracy); predictions keep the input columns and add ``label_text``,
+    ``held_out``, ``predicted_text`` (never null) and ``probs`` (one probability
+    per class, in class order).
     """
-    data = items.withColumn("label_text", label).withColumn("held_out", held_out("item_no")).withColumn("text", text)
+    data = (items.withColumn("label_text", label).withColumn("held_out", held_out("item_no"))
+            .withColumn("text", text))
     train = data.where(F.col("label_text").isNotNull() & ~F.col("held_out"))
-    indexer = StringIndexer(inputCol="label_text", outputCol="label_index", handleInvalid="keep")
-    if labels:
-        indexer = StringIndexer(inputCol="label_text", outputCol="label_index", handleInvalid="keep",
-                                stringOrderType="alphabetAsc")
+    labels = sorted(r[0] for r in train.select("label_text").distinct().collect())
+    if not labels:
+        raise ValueError("no labelled training items")
+    classes = F.array(*[F.lit(x) for x in labels])
+    indexed = train.withColumn("label_index", (F.array_position(classes, F.col("label_text")) - 1).cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=max_iter, regParam=reg,
                             family="multinomial", probabilityCol="prob")
-    model = Pipeline(stages=[indexer, *_features(num_features), lr]).fit(train)
-    fitted_labels = model.stages[0].labels
-    scored = model.transform(data.withColumn("label_text", F.coalesce("label_text", F.lit(fitted_labels[0]))))
-    scored = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=fitted_labels).transform(scored)
+    model = Pipeline(stages=[*_features(num_features), lr]).fit(indexed)
     from pyspark.ml.functions import vector_to_array
-    out = (scored.withColumn("probs", vector_to_array("prob"))
-           .withColumn("label_text", label)
-           .select(*items.columns, "label_text", "held_out", "predicted_text", "probs",
-                   F.col("prediction").cast("int").alias("pred_index")))
+    scored = model.transform(data)
+    out = scored.select(*items.columns, "label_text", "held_out",
+                        F.element_at(classes, F.col("prediction").cast("int") + 1).alias("predicted_text"),
+                        vector_to_array("prob").alias("probs"))
     check = out.where(F.col("held_out") & F.col("label_text").isNotNull())
     acc = check.agg(F.avg((F.col("label_text") == F.col("predicted_text")).cast("double"))).first()[0]
-    return out, fitted_labels, acc
+    return out, labels, acc
