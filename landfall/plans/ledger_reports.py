@@ -58,6 +58,26 @@ def stalled_run_closures(ledger: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return ledger_failure(ledger, failures)
 
 
+def recover_stalled_runs(spark: SparkSession, ledger_path: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         max_open_hours: int = 6) -> DataFrame:
+    """Close every stalled run of a ledger folder as failed and return restart requests.
+
+    The closing events are appended to the ledger.  Each request names the job,
+    unit and target to load again, under a new run id (derived from the stopped
+    run's id and ``as_of``, so the same recovery always asks for the same ids)
+    and the minute stamp of ``as_of``.
+    """
+    from landfall.operators.ledger import append_events, read_ledger
+
+    ledger = read_ledger(spark, ledger_path)
+    stalled = stalled_runs(ledger_current(ledger), as_of, max_open_hours)
+    closures = stalled_run_closures(ledger, as_of, max_open_hours)
+    append_events(closures, ledger_path)
+    new_id = F.upper(F.substring(F.sha2(F.concat_ws("|", F.col("run_id"), F.lit(as_of.isoformat())), 256), 1, 32))
+    return stalled.select(F.col("run_id").alias("stopped_run_id"), "job_name", "source_schema", "target_table",
+                          new_id.alias("new_run_id"), F.lit(as_of.strftime("%Y%m%d_%H%M")).alias("new_run_stamp"))
+
+
 def stalled_run_recovery(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                          max_open_hours: int = 6) -> DataFrame:
     """Runs stopped without an outcome, to be closed as failed and run again."""

@@ -43,3 +43,19 @@ def test_master_table_plan_covers_other_jobs(spark, sf_small):
     ledger = {r.job_name for r in spark.read.parquet(f"{sf_small}/load_ledger.parquet")
               .where("seq = 0").select("job_name").distinct().collect()}
     assert jobs == ledger - {"item_full_load"}
+
+
+def test_master_loads_run_for_each_planned_table(spark, sf_small, scratch):
+    import datetime as dt
+
+    plan = risk.master_table_full_load(spark, sf_small)
+    jobs = [r.job_name for r in plan.select("job_name").distinct().collect()][:2]
+    # Source tables made up for the test: the ledger carries no rows of the other master tables.
+    sources = {jobs[0]: spark.range(25).select(F.col("id").alias("code"), F.lit("x").alias("name"),
+                                               F.current_timestamp().cast("timestamp_ntz").alias("changed"))}
+    if len(jobs) > 1:
+        sources[jobs[1]] = spark.createDataFrame([("a", "1")], "code string, name string")
+    runs = {r.job_name: r for r in risk.run_master_loads(spark, plan, sources, scratch,
+                                                         dt.datetime(2026, 7, 1, 1, 30)).collect()}
+    assert runs[jobs[0]].status == "Success" and runs[jobs[0]].source_rows == 25
+    assert set(runs) == set(sources)

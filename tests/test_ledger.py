@@ -58,3 +58,15 @@ def test_stalled_runs_are_closed(spark, scratch):
     s = _state(spark, path)
     assert s["stuck"].status == "Failed" and "open 23 hours" in s["stuck"].comment
     assert s["fresh"].status == "Inprogress"
+
+
+def test_recovery_closes_and_requests_restarts(spark, scratch):
+    from landfall.plans.ledger_reports import recover_stalled_runs
+
+    path = f"{scratch}/ledger"
+    append_events(ledger_open(_runs(spark, ["stuck"])), path)
+    first = recover_stalled_runs(spark, path, as_of=dt.datetime(2024, 1, 2, 9, 0)).collect()
+    assert [(r.stopped_run_id, r.new_run_stamp) for r in first] == [("stuck", "20240102_0900")]
+    assert first[0].new_run_id != "stuck" and len(first[0].new_run_id) == 32
+    assert _state(spark, path)["stuck"].status == "Failed"
+    assert recover_stalled_runs(spark, path, as_of=dt.datetime(2024, 1, 2, 10, 0)).count() == 0
