@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -17,7 +18,7 @@ def item_columns(spark: SparkSession, base_dir: str, job_name: str = "item_full_
     collecting it is bounded by the width of the table, not by its size.
     """
     specs = (read_table(spark, base_dir, "column_specs")
-             .where(f"job_name = '{job_name}'")
+             .where(F.col("job_name") == F.lit(job_name))
              .dropDuplicates(["position"])
              .orderBy("position"))
     return specs.collect()
