@@ -85,9 +85,12 @@ def landed_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
                     ((F.col("line_no") - F.lit(1)) / F.lit(chunk_lines)).cast("long").alias("chunk")))
     carries = _chunk_carries(base.select("key", "chunk", "line_no", "q"))
 
+    # One shuffle of the lines by (key, chunk) serves the copy check, the carry join
+    # and the scan over each chunk.
     in_chunk = Window.partitionBy("key", "chunk").orderBy("line_no")
     copy_no = F.row_number().over(Window.partitionBy("key", "chunk", "line_no").orderBy("line"))
-    unique = base.withColumn("_copy", copy_no).where(F.col("_copy") == 1).drop("_copy")
+    unique = (base.repartition("key", "chunk")
+              .withColumn("_copy", copy_no).where(F.col("_copy") == 1).drop("_copy"))
     before_line = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     up_to_line = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
     open_before = (F.col("open_in") + F.coalesce(F.sum("q").over(before_line), F.lit(0))) % 2
