@@ -50,10 +50,13 @@ def stored_form(col: Column, dtype: T.DataType, spec) -> Column:
 def item_differences(source: DataFrame, target: DataFrame, specs: list, key: str = "item_no") -> DataFrame:
     """Per key in either table: presence on each side, target copies and per-column differences.
 
-    The source is put in its stored form, then joined to the target by key (one
-    shuffle, by key); the per-key aggregation reuses that partitioning.  A column
-    differs when its stored form differs from at least one target row of the key;
-    nulls equal nulls.  Returns ``key, in_source, target_copies, diff`` where
+    The target is first reduced to one row per key (partially aggregated): its
+    copies and, per column, the least and greatest value and the non-null count.
+    The source, in its stored form, then meets it in one 1:1 full outer join.  A
+    column differs when its stored form differs from at least one target row of
+    the key, nulls equal to nulls: that is, unless every copy is null where the
+    source is null, or every copy is non-null with least and greatest equal to
+    the source value.  Returns ``key, in_source, target_copies, diff`` where
     ``diff`` is a struct of one boolean per compared column (spec order).
     """
     types = {f.name: f.dataType for f in source.schema.fields}
@@ -61,14 +64,24 @@ def item_differences(source: DataFrame, target: DataFrame, specs: list, key: str
     by_name = {s.target_column: s for s in specs}
     src = source.select(F.col(key).alias("_k"), F.lit(True).alias("_in_source"),
                         *[stored_form(F.col(c), types[c], by_name[c]).alias(f"s_{c}") for c in columns])
-    tgt = target.select(F.col(key).alias("_k"), F.lit(1).alias("_t"), *[F.col(c).alias(f"t_{c}") for c in columns])
+    stats = [F.count(F.lit(1)).alias("_copies")]
+    for c in columns:
+        stats += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"), F.count(c).alias(f"n_{c}")]
+    tgt = target.groupBy(F.col(key).alias("_k")).agg(*stats)
     joined = src.join(tgt, "_k", "full_outer")
-    present = F.col("_t").isNotNull() & F.col("_in_source").isNotNull()
-    return (joined.groupBy(F.col("_k").alias(key))
-            .agg(F.max(F.coalesce("_in_source", F.lit(False))).alias("in_source"),
-                 F.count("_t").alias("target_copies"),
-                 F.struct(*[F.coalesce(F.max(present & ~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}"))),
-                                       F.lit(False)).alias(c) for c in columns]).alias("diff")))
+    present = F.col("_copies").isNotNull() & F.col("_in_source").isNotNull()
+
+    def same(c: str) -> F.Column:
+        s_val = F.col(f"s_{c}")
+        all_null = s_val.isNull() & (F.col(f"n_{c}") == 0)
+        all_equal = (s_val.isNotNull() & (F.col(f"n_{c}") == F.col("_copies"))
+                     & (F.col(f"lo_{c}") == s_val) & (F.col(f"hi_{c}") == s_val))
+        return all_null | all_equal
+
+    return joined.select(F.col("_k").alias(key),
+                         F.coalesce("_in_source", F.lit(False)).alias("in_source"),
+                         F.coalesce("_copies", F.lit(0)).cast("long").alias("target_copies"),
+                         F.struct(*[(present & ~same(c)).alias(c) for c in columns]).alias("diff"))
 
 
 def row_diff_status(diffs: DataFrame, columns: list[str]) -> DataFrame:
