@@ -7,6 +7,8 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from landfall.plans import landing_reports as LR
 from landfall.sources.landed import landed_records, record_fields
@@ -122,3 +124,29 @@ def test_snapshot_diff_matches_reference(spark, folder):
                 if changed:
                     want.append((schema, item, "changed", changed))
     assert rows(tuple(r) for r in LR.snapshot_diff(spark, folder).collect()) == rows(want)
+
+
+def _render(field: str) -> str:
+    if field == "" or any(c in field for c in '|"\n'):
+        return '"' + field.replace('"', '\\"') + '"'
+    return field
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.text(alphabet=list('ab|"\\\n x'), max_size=6)
+                         # A backslash just before a closing quote reads as an escaped quote in this
+                         # dialect (backslashes themselves are not escaped), so no field ends with one.
+                         .map(lambda f: f + "x" if f.endswith("\\") else f), min_size=1, max_size=4),
+                min_size=0, max_size=25),
+       st.integers(min_value=1, max_value=7))
+def test_records_match_reference_for_any_text(spark, records, chunk):
+    # Records made up for the test: any mix of pipes, quotes, backslashes and line breaks.
+    text = "h1|h2\n" + "".join("|".join(_render(f) for f in rec) + "\n" for rec in records)
+    lines = [("u/item/s/part-0.csv", i + 1, line) for i, line in enumerate(text.split("\n")[:-1])]
+    want = ref.records_of_file([(n, t) for _, n, t in lines])
+    df = spark.createDataFrame(lines, "key string, line_no long, line string")
+    got = sorted((r.line_no, r.record) for r in landed_records(df, chunk_lines=chunk).collect())
+    assert got == want
+    fields = sorted((r.line_no, tuple(r.fields)) for r in record_fields(landed_records(df, chunk_lines=chunk))
+                    .collect())
+    assert fields == sorted((n, tuple(ref.split_fields(r))) for n, r in want)
