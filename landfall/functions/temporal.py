@@ -45,3 +45,12 @@ def timestamp_to_text(df: DataFrame, columns: list[str], pattern: str) -> DataFr
 def timestamp_to_date(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop the time of day from each named column, in place."""
     return df.withColumns({c: F.col(c).cast("timestamp_ntz").cast("date") for c in columns})
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal of a Python datetime, independent of any time zone.
+
+    ``F.lit`` of a naive datetime goes through the Python process's zone and the
+    session zone; building the value from its text avoids both.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

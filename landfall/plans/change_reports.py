@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.temporal import ntz_literal
 from landfall.operators.ledger import seconds_between
 from landfall.operators.versions import (VERSION_KEY, VERSION_ORDER, capture_versions, day_bucket,
                                          latest_per_item, with_neighbor)
@@ -102,7 +103,7 @@ def item_seven_day_extract(spark: SparkSession, sf_dir: str, run_time: dt.dateti
     """Current state of every item modified in the seven days before a run, as captured by then."""
     cols = ["description", "unit_price", "unit_price_including_vat", "unit_cost", "blocked",
             "item_category_code", "vendor_no", "veg", "last_date_modified"]
-    run_col = F.lit(run_time).cast("timestamp_ntz")
+    run_col = ntz_literal(run_time)
     first_day = F.lit((run_time - dt.timedelta(days=days)).date())
     latest = (read_table(spark, sf_dir, "item_changes").where(F.col("captured_at") <= run_col)
               .groupBy("item_no")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.dialect import binary_from_display
-from landfall.functions.temporal import TWENTY_FOUR_HOUR, timestamp_text
+from landfall.functions.temporal import TWENTY_FOUR_HOUR, ntz_literal, timestamp_text
 from landfall.functions.text import load_rule
 from landfall.operators.ledger import (RUN_COLUMNS, append_events, ledger_current, ledger_failure,
                                        ledger_open, ledger_success, read_ledger)
@@ -96,7 +96,7 @@ def _runs(spark: SparkSession, spec: LoadSpec, stamp: str, run_id: str, at: dt.d
         F.lit(spec.source_database).alias("source_database"), F.lit(spec.source_table).alias("source_table"),
         F.lit(spec.source_schema).alias("source_schema"), F.lit(spec.target_table).alias("target_table"),
         F.lit(spec.service).alias("service"), F.lit(spec.load_type).alias("load_type"),
-        F.lit(run_id).alias("run_id"), F.lit(at).cast("timestamp_ntz").alias("logged_at"))
+        F.lit(run_id).alias("run_id"), ntz_literal(at).alias("logged_at"))
 
 
 class CountMismatch(RuntimeError):
@@ -132,12 +132,12 @@ def full_load(spark: SparkSession, source: DataFrame | None, specs: list, spec:
         outcome = spark.range(1).select(F.lit(run_id).alias("run_id"),
                                         F.lit(source_rows).cast("long").alias("source_rows"),
                                         F.lit(target_rows).cast("long").alias("target_rows"),
-                                        F.lit(clock()).cast("timestamp_ntz").alias("logged_at"))
+                                        ntz_literal(clock()).alias("logged_at"))
         append_events(ledger_success(read_ledger(spark, spec.ledger_path), outcome), spec.ledger_path)
     except Exception as exc:
         failure = spark.range(1).select(F.lit(run_id).alias("run_id"),
                                         F.lit(_message(exc)).alias("message"),
-                                        F.lit(clock()).cast("timestamp_ntz").alias("logged_at"))
+                                        ntz_literal(clock()).alias("logged_at"))
         append_events(ledger_failure(read_ledger(spark, spec.ledger_path), failure), spec.ledger_path)
         raise
     return run_row(spark, spec.ledger_path, run_id)

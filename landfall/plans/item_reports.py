@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.temporal import TWELVE_HOUR, TWENTY_FOUR_HOUR, timestamp_text
+from landfall.functions.temporal import TWELVE_HOUR, TWENTY_FOUR_HOUR, ntz_literal, timestamp_text
 from landfall.functions.text import category_key, trim_blank
 from landfall.functions.unicode import description_key
 from landfall.tables import read_table
@@ -123,7 +123,7 @@ def quality_profile(df: DataFrame) -> DataFrame:
         else:
             aggs += [zero.alias(f"{f.name}__{x}") for x in ("blank_text", "null_token", "padded")]
         if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            aggs.append(_count_if(c == F.lit(BLANK_DATE).cast("timestamp_ntz")).alias(f"{f.name}__blank_date"))
+            aggs.append(_count_if(c == ntz_literal(BLANK_DATE)).alias(f"{f.name}__blank_date"))
         else:
             aggs.append(zero.alias(f"{f.name}__blank_date"))
     wide = df.agg(*aggs)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.temporal import ntz_literal
 from landfall.operators.ledger import (FAILED, IN_PROGRESS, LEDGER_COLUMNS, SUCCESS, hours_between,
                                        ledger_current, ledger_failure, seconds_between)
 from landfall.sources.landed import is_data_file, key_parts
@@ -40,7 +41,7 @@ def load_ledger_current(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stalled_runs(current: DataFrame, as_of: dt.datetime, max_open_hours: int) -> DataFrame:
     """Runs still ``Inprogress`` whose opening is more than ``max_open_hours`` before ``as_of``."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     open_for = seconds_between(F.col("opened_at"), as_of_col)
     return (current.where((F.col("status") == IN_PROGRESS) & (open_for > F.lit(max_open_hours * 3600.0)))
             .select("run_id", "job_name", "run_stamp", "source_schema", "target_table", "opened_at",
@@ -52,7 +53,7 @@ def stalled_run_closures(ledger: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     """Failed closing events to append for every stalled run, each with its own comment."""
     stalled = stalled_runs(ledger_current(ledger), as_of, max_open_hours)
     failures = stalled.select(
-        "run_id", F.lit(as_of).cast("timestamp_ntz").alias("logged_at"),
+        "run_id", ntz_literal(as_of).alias("logged_at"),
         F.format_string("run stopped without an outcome: open %d hours at %s",
                         F.col("open_hours"), F.lit(as_of.isoformat(sep=" "))).alias("message"))
     return ledger_failure(ledger, failures)
@@ -164,7 +165,7 @@ def flipped_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def job_freshness(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Time since each job last loaded its target successfully, per business unit."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     good = (F.col("status") == SUCCESS) & (F.col("closed_at") <= as_of_col)
     return (_current(spark, sf_dir).groupBy("job_name", "source_schema")
             .agg(F.max(F.when(good, F.col("closed_at"))).alias("last_success_at"))
