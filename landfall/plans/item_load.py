@@ -274,7 +274,9 @@ def snapshot_roundtrip_check(spark: SparkSession, sf_dir: str, files: int = 4) -
     types = {f.name: f.dataType for f in source.schema.fields}
     ext = extract(source, specs)
     path = f"{run_folder(spark, 'snapshot_roundtrip_check')}/export"
-    delimited_export(ext.repartition(files), path, count=False)
+    # At least ``files`` files; a source read in more splits keeps its own parallelism.
+    spread = ext.repartition(files) if ext.rdd.getNumPartitions() < files else ext
+    delimited_export(spread, path, count=False)
 
     def comparable(col, s, loaded: bool):
         if isinstance(types[s.target_column], T.BinaryType):
