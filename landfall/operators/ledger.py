@@ -135,7 +135,10 @@ def ledger_current(ledger: DataFrame) -> DataFrame:
 
 
 def append_events(events: DataFrame, ledger_path: str) -> str:
-    """Append a batch of events to the ledger folder, in a subfolder of its own."""
+    """Append a batch of events to the ledger folder, in a subfolder of its own.
+
+    A batch holds one or two events per run it touches, so it is written as one file.
+    """
     path = f"{ledger_path.rstrip('/')}/batch-{uuid.uuid4().hex}"
     _events(events).coalesce(1).write.mode("errorifexists").parquet(path)
     return path
