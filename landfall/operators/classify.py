@@ -1,16 +1,17 @@
 """Learned attributes of items, with Spark ML pipelines trained on the labelled rows.
 
 Text features are hashed term counts of the description plus tagged tokens of
-the item's coded attributes; the model is a (multinomial) logistic regression,
-trained with distributed L-BFGS.  Items whose number ends in 0 or 1 are held out
-from training and used to measure accuracy.
+the item's coded attributes; the model is multinomial naive Bayes, which trains
+in one distributed aggregation pass (per-class term totals), however large the
+table.  Items whose number ends in 0 or 1 are held out from training and used
+to measure accuracy.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +38,11 @@ def item_text(attributes: tuple[str, ...] = ("product_group_code", "inventory_po
 
 def _features(num_features: int) -> list:
     return [RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=1)]
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)]
 
 
 def train_and_predict(items: DataFrame, label: Column, text: Column, num_features: int = 1 << 14,
-                      reg: float = 0.001, max_iter: int = 60):
+                      smoothing: float = 0.1):
     """Fit on labelled, not held-out items; predict every item.
 
     The classes are the distinct labels of the training items (a short list,
@@ -59,9 +59,9 @@ def train_and_predict(items: DataFrame, label: Column, text: Column, num_feature
         raise ValueError("no labelled training items")
     classes = F.array(*[F.lit(x) for x in labels])
     indexed = train.withColumn("label_index", (F.array_position(classes, F.col("label_text")) - 1).cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=max_iter, regParam=reg,
-                            family="multinomial", probabilityCol="prob")
-    model = Pipeline(stages=[*_features(num_features), lr]).fit(indexed)
+    nb = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial",
+                    probabilityCol="prob")
+    model = Pipeline(stages=[*_features(num_features), nb]).fit(indexed)
     from pyspark.ml.functions import vector_to_array
     scored = model.transform(data)
     out = scored.select(*items.columns, "label_text", "held_out",
