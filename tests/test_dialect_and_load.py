@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -159,3 +160,23 @@ def test_item_full_load_on_the_tables(spark, sf_tiny):
     row = item_full_load(spark, sf_tiny).first()
     n = spark.read.parquet(os.path.join(sf_tiny, "item_source.parquet")).count()
     assert (row.status, row.source_rows, row.target_rows, row.run_stamp) == ("Success", n, n, "20260701_0130")
+
+
+def test_count_mismatch_fails_the_run(spark, scratch, monkeypatch):
+    import landfall.plans.item_load as job
+
+    real_export = job.delimited_export
+
+    def export_reporting_one_more(df, path, count=True):
+        # A made-up miscount: the landed count is reported one higher than what was written.
+        n = real_export(df, path, count)
+        return None if n is None else n + 1
+
+    monkeypatch.setattr(job, "delimited_export", export_reporting_one_more)
+    spec = dataclasses.replace(_spec(scratch), target_table="item_test_mismatch")
+    with pytest.raises(job.CountMismatch):
+        full_load(spark, _source(spark, 10), SPECS, spec, dt.datetime(2024, 1, 1, 9, 30), run_id="M1")
+    row = ledger_current(read_ledger(spark, spec.ledger_path)).first()
+    assert (row.status, row.source_rows, row.target_rows) == ("Failed", 0, 0)
+    assert "source_rows 11" in row.comment and "target_rows 10" in row.comment
+    assert "item_test_mismatch" not in [t.name for t in spark.catalog.listTables()]
