@@ -218,3 +218,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY item_no
       FROM item_changes WHERE captured_at <= TIMESTAMP '2026-07-01 01:30:00')
 WHERE rn = 1 AND CAST(last_date_modified AS DATE) >= DATE '2026-06-24'
 """
+
+TOP_CHANGED_ITEMS_SQL = """
+SELECT item_no, count(*) AS approx_versions
+FROM (SELECT DISTINCT item_no, row_version FROM item_changes)
+GROUP BY item_no
+ORDER BY approx_versions DESC, item_no
+LIMIT 10
+"""

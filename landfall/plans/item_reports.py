@@ -224,3 +224,48 @@ SELECT item_no,
        strftime(last_time_modified, '%Y-%m-%d %H:%M:%S') AS time_24h
 FROM item_source
 """
+
+# The source item table's text and timestamp columns; the others are numbers or binary.
+TEXT_COLUMNS = ("item_no", "item_no_2", "description", "search_description", "description_2",
+                "base_unit_of_measure", "inventory_posting_group", "vendor_no", "vendor_item_no",
+                "alternative_item_no", "block_reason", "gen_prod_posting_group", "item_category_code",
+                "product_group_code", "guid", "created_by_user", "division_code", "retail_product_code",
+                "extern_size_crust", "replenish_as_item_no", "common_item_no", "dummy")
+TIMESTAMP_COLUMNS = ("last_datetime_modified", "last_date_modified", "last_time_modified",
+                     "last_unit_cost_calc_date", "last_counting_period_update", "next_counting_start_date",
+                     "next_counting_end_date", "date_created", "lifecycle_starting_date", "lifecycle_ending_date")
+OTHER_COLUMNS = ("row_version", "item_type", "unit_price", "unit_cost", "standard_cost", "last_direct_cost",
+                 "gross_weight", "net_weight", "blocked", "price_includes_vat", "picture", "low_level_code",
+                 "sales_blocked", "is_deal", "veg", "production_time_min", "unit_price_including_vat")
+
+
+def _profile_select(column: str) -> str:
+    trimmed = _TRIM.format(c=column)
+    text = column in TEXT_COLUMNS
+    stamp = column in TIMESTAMP_COLUMNS
+    return (f"SELECT '{column}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {column} IS NULL) AS nulls, "
+            + (f"count(*) FILTER (WHERE {trimmed} = '') AS blank_text, "
+               f"count(*) FILTER (WHERE {trimmed} = 'NULL') AS null_token, "
+               f"count(*) FILTER (WHERE {trimmed} <> {column}) AS padded, " if text else
+               "0::BIGINT AS blank_text, 0::BIGINT AS null_token, 0::BIGINT AS padded, ")
+            + (f"count(*) FILTER (WHERE {column} = TIMESTAMP '1753-01-01 00:00:00') AS blank_date"
+               if stamp else "0::BIGINT AS blank_date")
+            + " FROM item_source")
+
+
+QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_select(c) for c in TEXT_COLUMNS + TIMESTAMP_COLUMNS
+                                           + OTHER_COLUMNS)
+
+# Java's Unicode white space, spelled out for the regular-expression engine of the SQL check.
+_WHITE_SPACE = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+
+DUPLICATE_DESCRIPTIONS_SQL = f"""
+WITH keyed AS (
+  SELECT item_no,
+         trim(regexp_replace(lower(nfc_normalize(description)), '{_WHITE_SPACE}', ' ', 'g')) AS description
+  FROM item_source WHERE description IS NOT NULL)
+SELECT description, count(DISTINCT item_no) AS n_items, min(item_no) AS first_no, max(item_no) AS last_no
+FROM keyed
+WHERE description NOT IN ('', 'null')
+GROUP BY description HAVING count(DISTINCT item_no) >= 2
+"""
