@@ -105,3 +105,62 @@ SELECT item_no, count(*) AS copies, count(DISTINCT t) = 1 AS identical
 FROM target_items t WHERE item_no IS NOT NULL
 GROUP BY item_no HAVING count(*) > 1
 """
+
+# The item load's columns in export order (the column mapping's positions 1 to 49).
+EXPORT_ORDER = ("row_version", "item_no", "item_no_2", "description", "search_description", "description_2",
+                "base_unit_of_measure", "item_type", "inventory_posting_group", "unit_price", "unit_cost",
+                "standard_cost", "last_direct_cost", "vendor_no", "vendor_item_no", "alternative_item_no",
+                "gross_weight", "net_weight", "blocked", "block_reason", "last_datetime_modified",
+                "last_date_modified", "last_time_modified", "price_includes_vat", "gen_prod_posting_group",
+                "picture", "low_level_code", "last_unit_cost_calc_date", "item_category_code",
+                "product_group_code", "last_counting_period_update", "next_counting_start_date",
+                "next_counting_end_date", "guid", "sales_blocked", "is_deal", "veg", "date_created",
+                "created_by_user", "division_code", "retail_product_code", "extern_size_crust",
+                "lifecycle_starting_date", "lifecycle_ending_date", "production_time_min", "replenish_as_item_no",
+                "unit_price_including_vat", "common_item_no", "dummy")
+# Columns the extract renders as 12-hour text, and binary columns kept as lower-case hex.
+TO_TEXT_COLUMNS = ("last_datetime_modified", "last_time_modified")
+BINARY_COLUMNS = ("row_version", "picture")
+
+
+def _stored_sql(column: str) -> str:
+    from landfall.plans.item_reports import TEXT_COLUMNS, TIMESTAMP_COLUMNS
+
+    if column in TO_TEXT_COLUMNS:
+        return f"strftime({column}, '%Y-%m-%d %I:%M:%S')"
+    if column in TIMESTAMP_COLUMNS:
+        return f"CAST({column} AS DATE)"
+    if column in BINARY_COLUMNS:
+        return f"lower(hex({column}))"
+    if column in TEXT_COLUMNS:
+        t = f"regexp_replace({column}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+        return f"CASE WHEN {t} IN ('', 'NULL') THEN NULL ELSE {t} END"
+    return column
+
+
+_COMPARED = tuple(c for c in EXPORT_ORDER if c != "item_no")
+
+_ITEM_COMPARISON = (
+    "WITH s AS (SELECT item_no AS k, " + ", ".join(f"{_stored_sql(c)} AS s_{c}" for c in _COMPARED)
+    + " FROM item_source),\n"
+    "t AS (SELECT item_no AS k, " + ", ".join(f"{c} AS t_{c}" for c in _COMPARED) + " FROM target_items),\n"
+    "copies AS (SELECT k, count(*) AS n FROM t GROUP BY k),\n"
+    "cmp AS (SELECT s.k, " + ", ".join(f"bool_or(s.s_{c} IS DISTINCT FROM t.t_{c}) AS d_{c}" for c in _COMPARED)
+    + " FROM s JOIN t ON s.k = t.k GROUP BY s.k),\n"
+    "keys AS (SELECT k FROM s UNION SELECT k FROM t)\n")
+
+ROW_DIFF_SQL = _ITEM_COMPARISON + (
+    "SELECT keys.k AS item_no,\n"
+    "       CASE WHEN coalesce(copies.n, 0) = 0 THEN 'missing_in_target'\n"
+    "            WHEN keys.k IS NULL OR keys.k NOT IN (SELECT k FROM s) THEN 'extra_in_target'\n"
+    "            WHEN " + " OR ".join(f"cmp.d_{c}" for c in _COMPARED) + " THEN 'differs' ELSE 'same' END AS status,\n"
+    "       coalesce(list_filter([" + ", ".join(f"CASE WHEN cmp.d_{c} THEN '{c}' END" for c in _COMPARED)
+    + "], lambda x: x IS NOT NULL), []::VARCHAR[]) AS differing_columns,\n"
+    "       coalesce(copies.n, 0) AS target_copies\n"
+    "FROM keys LEFT JOIN copies ON keys.k IS NOT DISTINCT FROM copies.k LEFT JOIN cmp ON keys.k = cmp.k\n")
+
+COLUMN_DRIFT_SQL = _ITEM_COMPARISON + (
+    "SELECT c.column, (SELECT count(*) FROM cmp) AS items_compared, c.items_differing FROM (\n"
+    + "\nUNION ALL\n".join(f"SELECT '{c}' AS column, count(*) FILTER (WHERE d_{c}) AS items_differing FROM cmp"
+                           for c in _COMPARED)
+    + ") c\n")
