@@ -58,3 +58,31 @@ def item_change_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = stage_version(merged, root, "1")
     publish_version(spark, "item_merged", path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) of the upsert; the tests compare the job with it.
+
+_LOAD_RULE = ("CASE WHEN regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') IN ('', 'NULL') THEN NULL "
+              "ELSE regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') END")
+
+
+def _merged_sql(column: str) -> str:
+    if column in ("description", "item_category_code"):
+        changed = _LOAD_RULE.format(c=f"l.{column}")
+    elif column == "last_date_modified":
+        changed = f"CAST(l.{column} AS DATE)"
+    else:
+        changed = f"l.{column}"
+    return f"CASE WHEN l.item_no IS NOT NULL THEN {changed} ELSE c.{column} END AS {column}"
+
+
+UPSERT_SQL = (
+    "WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT item_no, " + ", ".join(MERGED_COLUMNS)
+    + ", row_number() OVER (PARTITION BY item_no ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in MERGED_COLUMNS) + ") AS rn FROM target_items) WHERE rn = 1),\n"
+    "latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY item_no ORDER BY "
+    "last_datetime_modified DESC, row_version DESC, entry_no DESC) AS rn FROM item_changes) WHERE rn = 1)\n"
+    "SELECT coalesce(l.item_no, c.item_no) AS item_no, " + ", ".join(_merged_sql(c) for c in MERGED_COLUMNS) + ",\n"
+    "       CASE WHEN l.item_no IS NOT NULL AND c.item_no IS NOT NULL THEN 'updated'\n"
+    "            WHEN l.item_no IS NOT NULL THEN 'inserted' ELSE 'unchanged' END AS change\n"
+    "FROM latest l FULL OUTER JOIN cur c ON l.item_no = c.item_no\n")
