@@ -143,3 +143,40 @@ FROM s FULL OUTER JOIN t ON s.item_type IS NOT DISTINCT FROM t.item_type
 """
 
 SOURCE_COUNT_SQL = "SELECT count(*) AS source_rows FROM item_source"
+
+_OPENINGS = """
+WITH labels AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT run_id, run_stamp, job_name, source_database, source_table, source_schema, target_table, service,
+           load_type,
+           row_number() OVER (PARTITION BY run_id ORDER BY run_stamp, job_name, source_database, source_table,
+                                                           source_schema, target_table, service, load_type) AS rn
+    FROM load_ledger WHERE seq = 0)
+  WHERE rn = 1),
+opened AS (SELECT run_id, min(logged_at) AS logged_at FROM load_ledger WHERE seq = 0 GROUP BY run_id)
+"""
+
+OPENING_EVENTS_SQL = _OPENINGS + """
+SELECT l.run_stamp, l.job_name, l.source_database, l.source_table, l.source_schema, l.target_table,
+       0::BIGINT AS source_rows, 0::BIGINT AS target_rows, l.service, 'Inprogress' AS status, l.load_type,
+       '' AS comment, l.run_id, 0 AS seq, o.logged_at
+FROM labels l JOIN opened o USING (run_id)
+"""
+
+SUCCESS_EVENTS_SQL = _OPENINGS + """
+SELECT l.run_stamp, l.job_name, l.source_database, l.source_table, l.source_schema, l.target_table,
+       x.source_rows, x.target_rows, l.service, 'Success' AS status, l.load_type, '' AS comment, l.run_id,
+       1 AS seq, x.logged_at
+FROM labels l
+JOIN (SELECT DISTINCT run_id, source_rows, target_rows, logged_at FROM load_ledger
+      WHERE status = 'Success' AND seq > 0) x USING (run_id)
+"""
+
+FAILURE_EVENTS_SQL = _OPENINGS + """
+SELECT l.run_stamp, l.job_name, l.source_database, l.source_table, l.source_schema, l.target_table,
+       0::BIGINT AS source_rows, 0::BIGINT AS target_rows, l.service, 'Failed' AS status, l.load_type,
+       translate(x.comment, '"''', '') AS comment, l.run_id, 1 AS seq, x.logged_at
+FROM labels l
+JOIN (SELECT DISTINCT run_id, comment, logged_at FROM load_ledger WHERE status = 'Failed' AND seq > 0) x
+  USING (run_id)
+"""
