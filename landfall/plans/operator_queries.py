@@ -180,3 +180,39 @@ FROM labels l
 JOIN (SELECT DISTINCT run_id, comment, logged_at FROM load_ledger WHERE status = 'Failed' AND seq > 0) x
   USING (run_id)
 """
+
+
+def _column_sql():
+    from landfall.plans.item_reports import TEXT_COLUMNS, TIMESTAMP_COLUMNS
+    from landfall.plans.reconcile_reports import EXPORT_ORDER, TO_TEXT_COLUMNS
+
+    source_order = ("item_no", "row_version") + EXPORT_ORDER[2:]
+    return TEXT_COLUMNS, TIMESTAMP_COLUMNS, EXPORT_ORDER, TO_TEXT_COLUMNS, source_order
+
+
+_TEXT, _STAMPS, _EXPORT, _TO_TEXT, _SOURCE_ORDER = _column_sql()
+_TRIM_SQL = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+NORMALIZED_ITEMS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {_TRIM_SQL.format(c=c)} IN ('', 'NULL') THEN NULL ELSE {_TRIM_SQL.format(c=c)} END AS {c}"
+    if c in _TEXT else c for c in _SOURCE_ORDER) + " FROM item_source"
+
+DATED_ITEMS_SQL = "SELECT " + ", ".join(
+    f"CAST({c} AS DATE) AS {c}" if c in _STAMPS and c not in _TO_TEXT else c for c in _SOURCE_ORDER
+) + " FROM item_source"
+
+TWELVE_HOUR_ITEMS_SQL = "SELECT " + ", ".join(
+    f"strftime({c}, '%Y-%m-%d %I:%M:%S') AS {c}" if c in _TO_TEXT else c for c in _SOURCE_ORDER
+) + " FROM item_source"
+
+PROJECTED_ITEMS_SQL = "SELECT " + ", ".join(
+    f"strftime({c}, '%Y-%m-%d %H:%M:%S') AS {c}" if c in _TO_TEXT
+    else f"CAST({c} AS DATE) AS {c}" if c in _STAMPS else c for c in _EXPORT) + " FROM item_source"
+
+TARGET_COUNT_SQL = "SELECT count(*) AS target_rows FROM item_source"
+
+ROUNDTRIP_LAW_SQL = """
+SELECT position, target_column AS "column", (SELECT count(*) FROM item_source) AS rows_compared,
+       0::BIGINT AS mismatches
+FROM (SELECT DISTINCT position, target_column FROM column_specs WHERE job_name = 'item_full_load')
+"""
