@@ -216,3 +216,71 @@ SELECT position, target_column AS "column", (SELECT count(*) FROM item_source) A
        0::BIGINT AS mismatches
 FROM (SELECT DISTINCT position, target_column FROM column_specs WHERE job_name = 'item_full_load')
 """
+
+_BINARY = ("row_version", "picture")
+
+
+def _loaded(c: str) -> str:
+    """A column of the item extract as the typed load keeps it."""
+    if c in _TO_TEXT:
+        return f"strftime({c}, '%Y-%m-%d %H:%M:%S')"
+    if c in _STAMPS:
+        return f"CAST({c} AS DATE)"
+    if c in _BINARY:
+        return f"CASE WHEN hex({c}) = '' THEN NULL ELSE lower(hex({c})) END"
+    if c in _TEXT:
+        return f"CASE WHEN {_TRIM_SQL.format(c=c)} IN ('', 'NULL') THEN NULL ELSE {_TRIM_SQL.format(c=c)} END"
+    return c
+
+
+def _bound(c: str) -> str:
+    """A column of the item extract rendered as text and cast back by position, without the load rule."""
+    if c in _TO_TEXT:
+        return f"strftime({c}, '%Y-%m-%d %H:%M:%S')"
+    if c in _STAMPS:
+        return f"CAST({c} AS DATE)"
+    if c in _BINARY:
+        return f"lower(hex({c}))"
+    if c in _TEXT:
+        return f"trim({c}, ' ' || chr(9))"
+    return c
+
+
+LOADED_ITEMS_SQL = "SELECT " + ", ".join(f"{_loaded(c)} AS {c}" for c in _EXPORT) + " FROM item_source"
+
+BOUND_ITEMS_SQL = "SELECT " + ", ".join(f"{_bound(c)} AS {c}" for c in _EXPORT) + " FROM item_source"
+
+
+def _as_read_back(c: str) -> str:
+    """A column of the landed item extract as read back with the source types."""
+    if c in _BINARY:
+        return c
+    return _loaded(c)
+
+
+SNAPSHOT_READ_BACK_SQL = ("SELECT " + ", ".join(f"{_as_read_back(c)} AS {c}" for c in _EXPORT)
+                          + ", '20260701_0130' AS run_stamp FROM item_source")
+
+
+def _value_text(c: str) -> str:
+    if c in _TO_TEXT:
+        return f"strftime({c}, '%Y-%m-%d %H:%M:%S')"
+    if c in _STAMPS:
+        return f"strftime({c}, '%Y-%m-%d')"
+    if c in _BINARY:
+        return f"'[' || trim(regexp_replace(hex({c}), '(..)', '\\1 ', 'g')) || ']'"
+    if c in _TEXT:
+        return f"trim({c}, ' ' || chr(9))"
+    if c in ("item_type", "blocked", "price_includes_vat", "low_level_code", "sales_blocked", "is_deal", "veg"):
+        return f"CAST({c} AS VARCHAR)"
+    return f"CASE WHEN {c} = 0 THEN '0E-20' ELSE CAST({c} AS VARCHAR) END"
+
+
+def _field(c: str) -> str:
+    t = _value_text(c)
+    return (f"CASE WHEN ({t}) IS NULL THEN '' WHEN ({t}) = '' THEN '\"\"' "
+            f"WHEN regexp_matches({t}, '[|\"\\n\\r]') THEN '\"' || replace({t}, '\"', '\\\"') || '\"' ELSE {t} END")
+
+
+EXPORTED_RECORDS_SQL = ("SELECT trim(item_no, ' ' || chr(9)) AS item_no, concat_ws('|', "
+                        + ", ".join(_field(c) for c in _EXPORT) + ") AS record FROM item_source")
