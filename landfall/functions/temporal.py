@@ -54,3 +54,13 @@ def ntz_literal(value) -> Column:
     session zone; building the value from its text avoids both.
     """
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(col: Column | str) -> Column:
+    """The start of a zoneless timestamp's clock hour, computed without any time zone.
+
+    ``date_trunc`` goes through the session zone, which moves times inside a
+    daylight-saving gap.
+    """
+    c = _col(col).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

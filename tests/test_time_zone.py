@@ -7,11 +7,13 @@ import pytest
 from landfall.plans import change_reports as C
 from landfall.plans import item_reports as I
 from landfall.plans import ledger_reports as L
+from landfall.plans import stream_reports as S
 from tests.compare import rows
 
 QUERIES = [L.job_freshness, L.stalled_run_recovery, L.ledger_run_durations, L.job_daily_outcomes,
            C.item_seven_day_extract, C.late_captures, C.capture_run_gaps, I.timestamp_text_12h,
-           I.item_quality_profile, I.lifecycle_active_items]
+           I.item_quality_profile, I.lifecycle_active_items, S.failed_runs_window_stream,
+           S.hourly_change_counts_stream, S.ledger_status_stream]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
