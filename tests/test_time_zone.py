@@ -13,7 +13,8 @@ from tests.compare import rows
 QUERIES = [L.job_freshness, L.stalled_run_recovery, L.ledger_run_durations, L.job_daily_outcomes,
            C.item_seven_day_extract, C.late_captures, C.capture_run_gaps, I.timestamp_text_12h,
            I.item_quality_profile, I.lifecycle_active_items, S.failed_runs_window_stream,
-           S.hourly_change_counts_stream, S.ledger_status_stream]
+           S.hourly_change_counts_stream, S.ledger_status_stream, C.daily_price_changes, C.changes_by_user_daily,
+           C.item_scd2_history, L.row_count_trend, L.failure_reason_groups]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
