@@ -138,19 +138,25 @@ def _normalized(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _checksum(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Components of an undirected graph given as ``edges(a, b)``.
 
     Returns ``node, component`` (the least node of its component) for every node
-    that has an edge.  Rounds repeat until a round changes no edge.
+    that has an edge.  Rounds repeat until a round changes no edge, which one count and one
+    checksum over the edges tell.
     """
     current = _cut(_normalized(edges.where(F.col("a") != F.col("b"))))
+    before = _checksum(current)
     for _ in range(max_rounds):
-        nxt = _cut(_normalized(_small_star(_large_star(current))))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _cut(_normalized(_small_star(_large_star(current))))
+        after = _checksum(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
