@@ -108,7 +108,7 @@ def repeated_windows(docs: DataFrame, parts: int) -> DataFrame:
     return dealt.mapInArrow(find, dealt.drop("part").schema)
 
 
-def remove_repeats(docs: DataFrame, words_per_part: int = 4_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, words_per_part: int = 4_000_000, least_parts: int = 32) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by spaces) of every row.
 
     A word goes if it lies in a run of 13 words that also occurs in a document with a smaller id.
@@ -116,7 +116,7 @@ def remove_repeats(docs: DataFrame, words_per_part: int = 4_000_000) -> DataFram
     id are compared with none; rows that share an id count as one document.
     """
     size = docs.agg(F.sum(F.octet_length(docs["text"].cast("string")))).first()[0] or 0
-    found = repeated_windows(docs, 1 + size // (6 * words_per_part))
+    found = repeated_windows(docs, max(least_parts, 1 + size // (6 * words_per_part)))
     gathered = found.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
     rows = docs.select("doc_id", docs["text"].cast("string").alias("text")).join(gathered, "doc_id", "left")
     schema = rows.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept")).schema
