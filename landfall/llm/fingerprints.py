@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import Texts, inside, slices, windows
 
-PERMUTATIONS = 128
+PERMUTATIONS = 256
 SHINGLE = 5
 
 _random = np.random.default_rng(20_240_601)
