@@ -107,7 +107,7 @@ def fit_machine(rows: Features, label: np.ndarray, rank: int = 4, epochs: int =
     scale = np.maximum(rows.dense.std(0), 1e-3) if len(label) else np.ones(width)
     dense = np.clip((rows.dense - centre) / scale, -5, 5)
     # One parameter row per feature: its weight, then its vector.
-    theta = np.hstack([np.zeros((BUCKETS + width, 1)), rng.normal(0, 0.01, (BUCKETS + width, rank))])
+    theta = np.hstack([np.zeros((BUCKETS + width, 1)), rng.normal(0, 0.01 if len(label) else 0, (BUCKETS + width, rank))])
     share = (label.sum() + 1) / (len(label) + 2)
     bias, first, second, step = float(np.log(share / (1 - share))), np.zeros_like(theta), np.zeros_like(theta), 0
     bound = np.append(np.searchsorted(rows.owner, np.arange(len(label))), len(rows.owner))
