@@ -87,8 +87,8 @@ def ledger_success(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def clean_message(message: Column) -> Column:
-    """Error text as the ledger stores it: every single and double quote removed."""
-    return F.translate(message, "\"'", "")
+    """Error text as the ledger stores it, at any length: without quotes, and with passwords masked."""
+    return F.regexp_replace(F.translate(message, "\"'", ""), r"(?i)(password=)[^; \t\r\n]*", "$1***")
 
 
 def ledger_failure(ledger: DataFrame, failures: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def append_events(events: DataFrame, ledger_path: str) -> str:
     A batch holds one or two events per run it touches, so it is written as one file.
     """
     path = f"{ledger_path.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    _events(events).coalesce(1).write.mode("errorifexists").parquet(path)
+    _events(events).repartition(1).write.mode("errorifexists").parquet(path)
     return path
 
 

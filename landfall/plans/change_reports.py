@@ -27,6 +27,21 @@ def latest_item_version(spark: SparkSession, sf_dir: str) -> DataFrame:
                             "last_datetime_modified"])
 
 
+PRICE_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
+
+
+def item_price_as_of(spark: SparkSession, sf_dir: str, as_of: dt.datetime = PRICE_AS_OF) -> DataFrame:
+    """Unit price of every item as of a time, by when its versions were modified, not captured.
+
+    Versions are reduced first, so an item with very many of them is spread over all tasks.
+    """
+    values = F.min_by(F.struct("last_datetime_modified", "unit_price"), "entry_no")
+    versions = read_table(spark, sf_dir, "item_changes").groupBy("item_no", "row_version").agg(values.alias("v"))
+    order = F.struct("v.last_datetime_modified", "row_version", "v.unit_price")
+    return (versions.where(F.col("v.last_datetime_modified") <= ntz_literal(as_of)).groupBy("item_no").agg(F.max(order).alias("m"))
+            .select("item_no", "m.row_version", F.col("m.last_datetime_modified").alias("valid_from"), "m.unit_price"))
+
+
 def change_capture_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per item version, with when and by which run it was first captured."""
     return _versions(spark, sf_dir).select(
@@ -226,3 +241,10 @@ GROUP BY item_no
 ORDER BY approx_versions DESC, item_no
 LIMIT 10
 """
+
+PRICE_AS_OF_SQL = """
+WITH versions AS (SELECT * FROM item_changes QUALIFY row_number() OVER (PARTITION BY item_no, row_version ORDER BY entry_no) = 1)
+SELECT item_no, row_version, last_datetime_modified AS valid_from, unit_price FROM versions
+WHERE last_datetime_modified <= TIMESTAMP '2026-04-01 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY item_no ORDER BY last_datetime_modified DESC, row_version DESC) = 1
+"""

@@ -3,8 +3,8 @@
 ``full_load`` runs the whole job for one table:
 
 1. append an opening ledger event (``Inprogress``);
-2. extract the source with its conversions; the source is read once, and the
-   rows are counted from the landed files;
+2. extract the source with its conversions into a staged copy; the source is read
+   once, and its rows are counted on that copy, before any of them is turned into text;
 3. land a pipe-delimited snapshot under ``<root>/<source_schema>/<table>/<run_stamp>``
    (an existing folder fails the run);
 4. load every data file of that snapshot against the typed target schema (a
@@ -30,7 +30,7 @@ from landfall.functions.text import load_rule
 from landfall.operators.ledger import (RUN_COLUMNS, append_events, ledger_current, ledger_failure,
                                        ledger_open, ledger_success, read_ledger)
 from landfall.operators.refresh import publish_version, stage_version
-from landfall.session import run_folder
+from landfall.session import run_folder, stage
 from landfall.sources.delimited import delimited_export, delimited_load, read_delimited_text
 from landfall.sources.jdbc import Split, jdbc_query_scan
 from landfall.sources.landed import spark_type
@@ -54,6 +54,8 @@ class LoadSpec:
     ledger_path: str
     service: str = "glue"
     load_type: str = "Full Load"
+    # A view in the catalog, which other sessions read too, instead of one in this session only.
+    persistent_target: bool = False
     to_text_pattern: str = TWENTY_FOUR_HOUR
     # A JDBC source: connection options, the extract query and an optional split.
     source_options: dict | None = None
@@ -120,7 +122,9 @@ def full_load(spark: SparkSession, source: DataFrame | None, specs: list, spec:
                 raise ValueError("no source: give a DataFrame or the spec's JDBC options and query")
             source = jdbc_query_scan(spark, spec.source_options, spec.source_query, spec.source_split)
         landed = snapshot_path(spec.landing_root, spec.source_schema, spec.target_table, stamp)
-        source_rows = delimited_export(extract(source, specs, spec.to_text_pattern, binary_as_hex=True), landed)
+        extracted = _staged(extract(source, specs, spec.to_text_pattern, binary_as_hex=True))
+        source_rows = extracted.count()
+        delimited_export(extracted, landed, count=False)
         if snapshot_manifest(spark, landed).limit(1).count() == 0:
             raise RuntimeError(f"no data file landed under {landed}")
         loaded = delimited_load(spark, landed, target_schema(specs))
@@ -128,7 +132,7 @@ def full_load(spark: SparkSession, source: DataFrame | None, specs: list, spec:
         target_rows = spark.read.parquet(version).count()
         if target_rows != source_rows:
             raise CountMismatch(f"source_rows {source_rows} != target_rows {target_rows}")
-        publish_version(spark, spec.target_table, version)
+        publish_version(spark, spec.target_table, version, spec.persistent_target)
         outcome = spark.range(1).select(F.lit(run_id).alias("run_id"),
                                         F.lit(source_rows).cast("long").alias("source_rows"),
                                         F.lit(target_rows).cast("long").alias("target_rows"),
@@ -144,8 +148,13 @@ def full_load(spark: SparkSession, source: DataFrame | None, specs: list, spec:
 
 
 def _message(exc: Exception) -> str:
-    text = f"{type(exc).__name__}({exc})"
-    return text[:4000]
+    return f"{type(exc).__name__}({exc})"
+
+
+def _staged(extracted: DataFrame) -> DataFrame:
+    """The extract as written once below the shared folder; column names of any kind survive."""
+    plain = extracted.toDF(*(f"c{k}" for k in range(len(extracted.columns))))
+    return stage(extracted.sparkSession, plain, "extract").toDF(*extracted.columns)
 
 
 def run_row(spark: SparkSession, ledger_path: str, run_id: str) -> DataFrame:

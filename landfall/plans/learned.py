@@ -18,11 +18,11 @@ log = logging.getLogger(__name__)
 CATEGORIES = ["CHICKEN", "BURGER", "WRAP", "SIDES", "BEV", "DESSERT", "SAUCE", "RAWMAT", "PACKAGING", "COMBO"]
 
 
-def _report(spark: SparkSession, name: str, accuracy: float | None, rows: dict) -> None:
+def _report(spark: SparkSession, name: str, accuracy: float | None) -> None:
     """Keep the held-out accuracy of a run next to its output, and log it."""
     log.info("%s held-out accuracy %s", name, accuracy)
     path = f"{run_folder(spark, name)}/metrics"
-    spark.createDataFrame([{"job": name, "held_out_accuracy": accuracy, **rows}]).coalesce(1).write.json(path)
+    spark.createDataFrame([(name, accuracy)], "job string, held_out_accuracy double").coalesce(1).write.json(path)
 
 
 def item_category_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def item_category_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     code = F.upper(trim_blank("item_category_code"))
     label = F.when(code.isin(*CATEGORIES), code)
     out, _labels, acc = train_and_predict(items, label, item_text())
-    _report(spark, "item_category_classifier", acc, {})
+    _report(spark, "item_category_classifier", acc)
     return out.select("item_no", F.col("label_text").alias("label"), "held_out",
                       F.col("predicted_text").alias("predicted"))
 
@@ -42,7 +42,7 @@ def veg_flag_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     label = F.when(F.col("veg").isin(0, 1), F.col("veg").cast("string"))
     text = item_text(("item_category_code", "product_group_code", "inventory_posting_group"))
     out, labels, acc = train_and_predict(items, label, text)
-    _report(spark, "veg_flag_classifier", acc, {})
+    _report(spark, "veg_flag_classifier", acc)
     one = labels.index("1") if "1" in labels else None
     prob_one = F.element_at("probs", F.lit(one + 1)) if one is not None else F.lit(0.0)
     return out.select("item_no", F.col("label_text").cast("smallint").alias("label"), "held_out",

@@ -224,6 +224,45 @@ def ledger_vs_landing_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating what
 # the reports return; the tests compare each report with it.
 
+def ledger_run_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of runs of one job and business unit that were open at the same time.
+
+    Closed runs meet on the days they share, so runs far apart are never compared; runs that never
+    closed overlap with everything after them and are joined on their job.
+    """
+    opening = F.min(F.when(F.col("seq") == 0, F.struct("logged_at", "job_name", "source_schema")))
+    runs = (_ledger(spark, sf_dir).groupBy("run_id")
+            .agg(opening.alias("first"), F.max(F.when(F.col("seq") == 1, F.col("logged_at"))).alias("closed"))
+            .where("first is not null").select("first.job_name", "first.source_schema", "run_id", F.col("first.logged_at").alias("opened"), "closed"))
+    sides = lambda df: (df.select("job_name", "source_schema", *(c for c in df.columns if c == "day"),
+                                  *(F.col(c).alias(f"{side}_{c}") for c in ("run_id", "opened", "closed"))) for side in ("a", "b"))
+    earlier = (F.col("a_opened") < F.col("b_opened")) | ((F.col("a_opened") == F.col("b_opened")) & (F.col("a_run_id") < F.col("b_run_id")))
+    end = F.least("a_closed", "b_closed")  # least ignores null, an open end
+    overlap = earlier & (end.isNull() | (F.col("b_opened") < end))
+    closed = runs.where("closed >= opened").withColumn("day", F.explode(F.sequence(F.to_date("opened"), F.to_date("closed"))))
+    a, b = sides(closed)
+    both = a.join(b, ["job_name", "source_schema", "day"]).where(overlap & (F.col("day") == F.to_date("b_opened")))
+    a, b = sides(runs)
+    left = a.join(b.where("b_closed is null"), ["job_name", "source_schema"]).where(overlap)
+    right = a.where("a_closed is null").join(b.where("b_closed is not null"), ["job_name", "source_schema"]).where(overlap)
+    return both.drop("day").unionByName(left).unionByName(right).select(
+        "job_name", "source_schema", F.col("a_run_id").alias("first_run_id"), F.col("b_run_id").alias("second_run_id"),
+        F.col("b_opened").alias("overlap_start"), end.alias("overlap_end"))
+
+
+def landing_retention_candidates(spark: SparkSession, sf_dir: str, keep_runs: int = 3) -> DataFrame:
+    """Snapshot folders older than the last ``keep_runs`` successful runs of their table, safe to archive."""
+    table = ["source_schema", "target_table"]
+    stamps = _current(spark, sf_dir).where(F.col("status") == SUCCESS).select(*table, "run_stamp").distinct()
+    rank = F.row_number().over(Window.partitionBy(*table).orderBy(F.desc("run_stamp")))
+    limits = stamps.withColumn("rank", rank).where(F.col("rank") == keep_runs).select(*table, F.col("run_stamp").alias("oldest"))
+    parts = key_parts("key")
+    files = read_table(spark, sf_dir, "landed_files").dropDuplicates(["key"])
+    folders = (files.select(*(parts[c].alias(c) for c in (*table, "run_stamp")), "size").groupBy(*table, "run_stamp")
+               .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")))
+    return folders.join(limits, table).where("run_stamp < oldest").select(*table, "run_stamp", "files", "bytes")
+
+
 CURRENT_RUNS_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM load_ledger),
 ranked AS (
@@ -362,3 +401,28 @@ SELECT source_schema, target_table, run_stamp, 'files_without_success' FROM fold
 WHERE data_files > 0 AND (source_schema, target_table, run_stamp) NOT IN
       (SELECT (source_schema, target_table, run_stamp) FROM ok)
 """
+
+RUN_OVERLAPS_SQL = """
+WITH runs AS (
+  SELECT run_id, min(logged_at) FILTER (seq = 0) AS opened, max(logged_at) FILTER (seq = 1) AS closed,
+         arg_min(job_name, logged_at) FILTER (seq = 0) AS job_name,
+         arg_min(source_schema, logged_at) FILTER (seq = 0) AS source_schema
+  FROM load_ledger GROUP BY run_id HAVING count(*) FILTER (seq = 0) > 0)
+SELECT a.job_name, a.source_schema, a.run_id AS first_run_id, b.run_id AS second_run_id,
+       b.opened AS overlap_start, least(a.closed, b.closed) AS overlap_end
+FROM runs a JOIN runs b ON a.job_name = b.job_name AND a.source_schema = b.source_schema
+  AND (a.opened < b.opened OR (a.opened = b.opened AND a.run_id < b.run_id))
+WHERE b.opened < coalesce(least(a.closed, b.closed), TIMESTAMP '9999-01-01')
+"""
+
+RETENTION_SQL = f"""
+WITH cur AS ({CURRENT_RUNS_SQL}),
+stamps AS (SELECT DISTINCT source_schema, target_table, run_stamp FROM cur WHERE status = 'Success'),
+limits AS (SELECT source_schema, target_table, run_stamp AS oldest FROM stamps
+           QUALIFY row_number() OVER (PARTITION BY source_schema, target_table ORDER BY run_stamp DESC) = 3),
+files AS (SELECT key, any_value(size) AS size FROM landed_files GROUP BY key),
+folders AS (SELECT split_part(key, '/', 1) AS source_schema, split_part(key, '/', 2) AS target_table,
+                   split_part(key, '/', 3) AS run_stamp, count(*) AS files, sum(size)::BIGINT AS bytes
+            FROM files GROUP BY ALL)
+SELECT f.* FROM folders f JOIN limits l USING (source_schema, target_table) WHERE f.run_stamp < l.oldest
+"""

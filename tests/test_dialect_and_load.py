@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.temporal import TWELVE_HOUR, TWENTY_FOUR_HOUR, timestamp_text
-from landfall.operators.ledger import ledger_current, read_ledger
+from landfall.operators.ledger import clean_message, ledger_current, read_ledger
 from landfall.plans.item_load import LoadSpec, full_load, item_full_load
 from landfall.sources.delimited import delimited_export, delimited_load
 from landfall.sources.snapshots import snapshot_landing, snapshot_manifest
@@ -167,16 +167,41 @@ def test_count_mismatch_fails_the_run(spark, scratch, monkeypatch):
 
     real_export = job.delimited_export
 
-    def export_reporting_one_more(df, path, count=True):
-        # A made-up miscount: the landed count is reported one higher than what was written.
-        n = real_export(df, path, count)
-        return None if n is None else n + 1
+    def export_losing_a_row(df, path, count=True):
+        # A made-up fault: one row is lost while the snapshot is written.
+        return real_export(df.limit(df.count() - 1), path, count)
 
-    monkeypatch.setattr(job, "delimited_export", export_reporting_one_more)
+    monkeypatch.setattr(job, "delimited_export", export_losing_a_row)
     spec = dataclasses.replace(_spec(scratch), target_table="item_test_mismatch")
     with pytest.raises(job.CountMismatch):
         full_load(spark, _source(spark, 10), SPECS, spec, dt.datetime(2024, 1, 1, 9, 30), run_id="M1")
     row = ledger_current(read_ledger(spark, spec.ledger_path)).first()
     assert (row.status, row.source_rows, row.target_rows) == ("Failed", 0, 0)
-    assert "source_rows 11" in row.comment and "target_rows 10" in row.comment
+    assert "source_rows 10" in row.comment and "target_rows 9" in row.comment
     assert "item_test_mismatch" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_one_column_of_nulls_loses_no_row(spark, scratch):
+    source = spark.createDataFrame([("a",), (None,), (None,), ("b",)], "item_no string")
+    spec = dataclasses.replace(_spec(scratch), target_table="one_column_test")
+    row = full_load(spark, source, SPECS[:1], spec, dt.datetime(2024, 1, 1, 9, 30)).first()
+    assert (row.status, row.source_rows, row.target_rows) == ("Success", 4, 4)
+    assert spark.table("one_column_test").where("item_no is null").count() == 2
+
+
+def test_persistent_target_is_read_by_other_sessions_and_keeps_its_columns(spark, scratch):
+    spec = dataclasses.replace(_spec(scratch), target_table="lasting_test", persistent_target=True)
+    full_load(spark, _source(spark, 6), SPECS, spec, dt.datetime(2024, 1, 1, 9, 30))
+    assert spark.newSession().table("lasting_test").count() == 6
+    with pytest.raises(ValueError, match="other columns"):
+        full_load(spark, _source(spark, 7), SPECS[:3], spec, dt.datetime(2024, 1, 2, 9, 30), run_id="C1")
+    assert spark.table("lasting_test").count() == 6
+    assert {r.run_id: r.status for r in ledger_current(read_ledger(spark, spec.ledger_path)).collect()}["C1"] == "Failed"
+    spark.sql("DROP VIEW lasting_test")
+
+
+def test_error_text_is_kept_whole_without_quotes_and_passwords(spark):
+    # The credentials are made up for the test.
+    text = "it's \"bad\"\nurl=x;PassWord=se'cret;a=b password= end " + "x" * 9000
+    found = spark.createDataFrame([(text,)], "t string").select(clean_message(F.col("t"))).first()[0]
+    assert found == "its bad\nurl=x;PassWord=***;a=b password=*** end " + "x" * 9000
