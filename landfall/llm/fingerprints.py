@@ -4,6 +4,10 @@ A signature holds, for each of ``PERMUTATIONS`` universal hash functions, the le
 a text's five-word shingles.  Two texts agree in one place with a probability equal to the
 Jaccard similarity of their shingle sets, so the share of equal places estimates it.  The
 fingerprint keeps the low byte of each place, as hex digits.
+
+``near_duplicates`` finds the texts that are alike.  Signatures are cut into bands, and texts that
+agree in a whole band are filed together; two texts with a similarity of 0.8 share a file in all
+but three of a million cases.  Within a file the similarity is computed from the shingle sets.
 """
 
 from __future__ import annotations
@@ -15,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import Texts, inside, slices, windows
+from landfall.llm.arrays import Texts, inside, mix, slices, windows
+from landfall.operators.graph import connected_components
+from landfall.session import stage
 
 PERMUTATIONS = 256
 SHINGLE = 5
+BAND = 6  # places of a signature in each band
 
 _random = np.random.default_rng(20_240_601)
 _FACTOR = _random.integers(0, 1 << 63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -43,8 +50,11 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(column: pa.Array) -> np.ndarray:
     """One row of ``PERMUTATIONS`` 32-bit values per text; all bits are set if it has no word."""
-    values, count = shingles(Texts(column))
-    result = np.full((len(column), PERMUTATIONS), 0xFFFFFFFF, np.uint32)
+    return _least_hashes(*shingles(Texts(column)))
+
+
+def _least_hashes(values: np.ndarray, count: np.ndarray) -> np.ndarray:
+    result = np.full((len(count), PERMUTATIONS), 0xFFFFFFFF, np.uint32)
     filled = np.flatnonzero(count)
     if not len(filled):
         return result
@@ -83,3 +93,87 @@ def fingerprint_texts(rows: DataFrame, names: Mapping[str, str], compare: Mappin
                  *(pa.array(likeness(found[a], found[b])) for a, b in compare.values())], [*kept, *names, *compare])
 
     return plain.mapInArrow(fingerprint, schema)
+
+
+def band_keys(found: np.ndarray) -> np.ndarray:
+    """A 64-bit key for every whole band of each signature; bands in different places never share one."""
+    bands = PERMUTATIONS // BAND
+    places = found[:, :bands * BAND].astype(np.uint64).reshape(len(found), bands, BAND)
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), places.shape[:2])
+    for k in range(BAND):
+        keys = mix(keys * _FACTOR[0] + places[:, :, k])
+    return keys
+
+
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``bands`` (keys) and ``shingles`` (sorted 64-bit hashes, packed) of every row."""
+    rows = docs.select(docs["doc_id"], docs["text"].cast("string").alias("text"))
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, bands array<long>, shingles binary"
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, max_bytes=500_000):
+            values, count = shingles(Texts(batch.column("text")))
+            keys = band_keys(_least_hashes(values, count)).view(np.int64)
+            packed = [np.unique(own).tobytes() for own in np.split(values, np.cumsum(count)[:-1])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(list(keys), pa.list_(pa.int64())),
+                                              pa.array(packed, pa.binary())], ["doc_id", "bands", "shingles"])
+
+    return rows.mapInArrow(sketch, schema)
+
+
+def similar_sets(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all sets with at least this Jaccard similarity; connected sets are not compared again."""
+    size = np.array([len(s) for s in sets])
+    group, links = np.arange(len(sets)), []
+    for k in range(len(sets) - 1):
+        rest = np.arange(k + 1, len(sets))
+        rest = rest[(group[rest] != group[k]) & (np.minimum(size[rest], size[k]) >= similarity * np.maximum(size[rest], size[k]))]
+        common = np.array([len(np.intersect1d(sets[k], sets[j], assume_unique=True)) for j in rest], np.int64)
+        near = rest[common / np.maximum(size[k] + size[rest] - common, 1) >= similarity]
+        links += [(k, int(j)) for j in near]
+        group[np.isin(group, group[near])] = group[k]
+    return links
+
+
+def link_sets(sets: DataFrame, similarity: float, tile: int = 200_000) -> DataFrame:
+    """Links ``a``, ``b`` between the ``node`` values of similar sets, enough to connect all of them.
+
+    ``sets`` holds ``node``, ``bands`` and ``shingles``, each node once.  Of files with the same members
+    one is compared.  Files of more than ``tile`` shingles are dealt out as pairs of tiles.
+    """
+    filed = sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("size"), F.explode("bands").alias("file"))
+    files = (filed.groupBy("file")
+             .agg(F.count("node").alias("members"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"),
+                  F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+             .where("members > 1").groupBy("members", "size", "x", "y").agg(F.min("file").alias("file")))
+    tiles = F.greatest(F.ceil(F.col("size") / tile), F.lit(1)).cast("int")
+    dealt = (filed.select("node", "file").join(files.select("file", tiles.alias("tiles")), "file")
+             .withColumn("own", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+             .select("node", "own", "file", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+             .select(F.xxhash64("file", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "node"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        nodes = rows.column("node").to_pylist()
+        links = similar_sets([np.frombuffer(v, np.uint64) for v in rows.column("shingles").to_pylist()], similarity)
+        return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.string()),
+                         "b": pa.array([nodes[b] for _, b in links], pa.string())})
+
+    return dealt.join(sets.select("node", "shingles"), "node").groupBy("tile").applyInArrow(compare, "a string, b string")
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``doc_id`` and ``component_id`` of every row.
+
+    ``component_id`` is the least ``doc_id`` reachable over texts whose sets of five-word shingles have
+    at least this Jaccard similarity.  Null texts count as empty; texts without words are alike.  Rows
+    without an id count for none but their own.  Texts with equal sets are compared as one.
+    """
+    spark = docs.sparkSession
+    rows = stage(spark, shingle_sets(docs).withColumn("node", F.md5("shingles")), "minhash")
+    sets = stage(spark, rows.groupBy("node").agg(F.min("doc_id").alias("least"), F.any_value("bands").alias("bands"),
+                                                 F.any_value("shingles").alias("shingles")), "minhash-distinct")
+    parts = connected_components(link_sets(sets, similarity))
+    joined = sets.select("node", "least").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
+    return (rows.select("doc_id", "node").join(joined.select("node", "component"), "node").join(least, "component")
+            .select("doc_id", "component_id"))

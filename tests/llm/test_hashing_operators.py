@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 
 from landfall.llm.arrays import Texts
+from landfall.llm import fingerprints
 from landfall.llm.fingerprints import fingerprint_texts, likeness, signatures
 from landfall.llm.repeats import remove_repeats
 from landfall.llm.simhash import block_masks, close_pairs, drop_near_duplicates, near_duplicates, xxh64
@@ -85,6 +86,41 @@ def test_fingerprints_keep_rows_and_columns(odd_docs, no_docs):
     assert fingerprint_texts(no_docs.select("text"), {"print": "text"}, {}).count() == 0
 
 
+def test_similar_texts_equal_brute_force(spark, odd_docs, texts, no_docs):
+    body = [f"word{k}" for k in range(300)]  # made-up texts, each with a few more words replaced
+    made = {100 + k: " ".join([f"new{k}-{j}" for j in range(9 * k)] + body[9 * k:]) for k in range(12)}
+    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(list(made.items()), "doc_id long, text string"))
+    every = texts | made
+
+    def sets(text):
+        words = (text or "").encode().split()
+        return {tuple(words[k:k + 5]) for k in range(max(len(words) - 4, 1))}
+
+    own = {k: sets(t) for k, t in every.items()}
+    group = {k: k for k in every}
+    for _ in every:  # spread the least id over links
+        for a in every:
+            for b in every:
+                if len(own[a] & own[b]) >= 0.8 * len(own[a] | own[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = fingerprints.near_duplicates(docs).collect()
+    assert Counter(r.doc_id for r in found) == Counter([*every, 1, 1, None])
+    assert {r.doc_id: r.component_id for r in found if r.doc_id} == group
+    assert fingerprints.near_duplicates(no_docs).count() == 0
+
+
+def test_large_files_are_compared_in_tiles(spark):
+    body = [f"word{k}" for k in range(200)]
+    made = [(k, " ".join([*body, f"end{k}"])) for k in range(40)]
+    sets = (fingerprints.shingle_sets(spark.createDataFrame(made, "doc_id long, text string"))
+            .selectExpr("cast(doc_id as string) node", "bands", "shingles"))
+    links = fingerprints.link_sets(sets, 0.8, tile=1_000).collect()
+    joined = {"0"}
+    for _ in made:
+        joined |= {x for r in links if {r.a, r.b} & joined for x in (r.a, r.b)}
+    assert len(joined) == 40
+
+
 def test_repeats_equal_brute_force(odd_docs, texts, no_docs):
     words = {k: (t or "").encode().split() for k, t in texts.items()}
     first: dict[tuple, int] = {}
