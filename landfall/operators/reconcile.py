@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,38 +52,33 @@ def stored_form(col: Column, dtype: T.DataType, spec) -> Column:
 def item_differences(source: DataFrame, target: DataFrame, specs: list, key: str = "item_no") -> DataFrame:
     """Per key in either table: presence on each side, target copies and per-column differences.
 
-    The target is first reduced to one row per key (partially aggregated): its
-    copies and, per column, the least and greatest value and the non-null count.
-    The source, in its stored form, then meets it in one 1:1 full outer join.  A
-    column differs when its stored form differs from at least one target row of
-    the key, nulls equal to nulls: that is, unless every copy is null where the
-    source is null, or every copy is non-null with least and greatest equal to
-    the source value.  Returns ``key, in_source, target_copies, diff`` where
-    ``diff`` is a struct of one boolean per compared column (spec order).
+    Every target row meets the source row of its key, in its stored form, and sets one bit for each
+    column that differs, nulls equal to nulls.  The bits of a key's copies are then combined, so the
+    aggregation carries no column values.  The key is unique in the source.  Returns ``key, in_source,
+    target_copies, diff`` where ``diff`` is a struct of one boolean per compared column (spec order).
     """
     types = {f.name: f.dataType for f in source.schema.fields}
     columns = [s.target_column for s in sorted(specs, key=lambda s: s.position) if s.target_column != key]
     by_name = {s.target_column: s for s in specs}
-    src = source.select(F.col(key).alias("_k"), F.lit(True).alias("_in_source"),
+    src = source.select(F.col(key).alias("_s"), F.lit(True).alias("_in_source"),
                         *[stored_form(F.col(c), types[c], by_name[c]).alias(f"s_{c}") for c in columns])
-    stats = [F.count(F.lit(1)).alias("_copies")]
-    for c in columns:
-        stats += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"), F.count(c).alias(f"n_{c}")]
-    tgt = target.groupBy(F.col(key).alias("_k")).agg(*stats)
-    joined = src.join(tgt, "_k", "full_outer")
-    present = F.col("_copies").isNotNull() & F.col("_in_source").isNotNull()
-
-    def same(c: str) -> F.Column:
-        s_val = F.col(f"s_{c}")
-        all_null = s_val.isNull() & (F.col(f"n_{c}") == 0)
-        all_equal = (s_val.isNotNull() & (F.col(f"n_{c}") == F.col("_copies"))
-                     & (F.col(f"lo_{c}") == s_val) & (F.col(f"hi_{c}") == s_val))
-        return all_null | all_equal
-
-    return joined.select(F.col("_k").alias(key),
-                         F.coalesce("_in_source", F.lit(False)).alias("in_source"),
-                         F.coalesce("_copies", F.lit(0)).cast("long").alias("target_copies"),
-                         F.struct(*[(present & ~same(c)).alias(c) for c in columns]).alias("diff"))
+    tgt = target.select(F.col(key).alias("_t"), F.lit(True).alias("_in_target"), *[F.col(c).alias(f"t_{c}") for c in columns])
+    both = F.col("_in_source") & F.col("_in_target")
+    words = [columns[k:k + 63] for k in range(0, len(columns), 63)]  # bits that fit into one long
+
+    def bits(names: list[str]) -> Column:
+        set_bits = [F.when(F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}")), F.lit(0)).otherwise(F.lit(1 << k)).cast("long")
+                    for k, c in enumerate(names)]
+        return F.when(both, reduce(Column.bitwiseOR, set_bits)).otherwise(F.lit(0).cast("long"))
+
+    marked = src.join(tgt, F.col("_s") == F.col("_t"), "full_outer").select(
+        F.coalesce("_s", "_t").alias(key), F.coalesce("_in_source", F.lit(False)).alias("in_source"), "_in_target",
+        *[bits(names).alias(f"_bits{w}") for w, names in enumerate(words)])
+    found = marked.groupBy(key, "in_source").agg(F.count("_in_target").alias("target_copies"),
+                                                 *[F.bit_or(f"_bits{w}").alias(f"_bits{w}") for w in range(len(words))])
+    return found.select(key, "in_source", "target_copies", F.struct(*[
+        (F.col(f"_bits{w}").bitwiseAND(F.lit(1 << k)) != 0).alias(c) for w, names in enumerate(words)
+        for k, c in enumerate(names)]).alias("diff"))
 
 
 def row_diff_status(diffs: DataFrame, columns: list[str]) -> DataFrame:

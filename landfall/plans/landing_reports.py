@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +39,15 @@ def empty_snapshot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
             .select("key", parts["source_schema"].alias("source_schema"), parts["run_stamp"].alias("run_stamp")))
 
 
-def parsed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every landed record, split into fields and bound to the item column specs.
+def bound_records(lines: DataFrame, specs: list) -> DataFrame:
+    """The records of landed lines, split into fields and bound to the column specs."""
+    return bind_fields(record_fields(landed_records(lines)), specs)
 
-    The parse is written once to the shared root; the reports built on it read
-    that table instead of re-running the parse in every branch of their plans.
-    """
-    records = record_fields(landed_records(read_table(spark, sf_dir, "landed_lines")))
-    return stage(spark, bind_fields(records, item_columns(spark, sf_dir)), "parsed_records")
+
+def parsed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every landed item record, written once to the shared root for plans that read it more than once."""
+    lines = read_table(spark, sf_dir, "landed_lines")
+    return stage(spark, bound_records(lines, item_columns(spark, sf_dir)), "parsed_records")
 
 
 def snapshot_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def snapshot_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = (lines.select("key").distinct()
              .groupBy(parts["source_schema"].alias("source_schema"), parts["run_stamp"].alias("run_stamp"))
              .agg(F.count(F.lit(1)).alias("files")))
-    counts = (parsed_records(spark, sf_dir).groupBy(*RUN_KEY)
+    counts = (bound_records(lines, item_columns(spark, sf_dir)).groupBy(*RUN_KEY)
               .agg(F.count(F.lit(1)).alias("records"),
                    F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("malformed")))
     return (files.join(counts, RUN_KEY, "left")
@@ -67,16 +70,42 @@ def typed_columns(spark: SparkSession, sf_dir: str) -> list[str]:
     return [s.target_column for s in item_columns(spark, sf_dir)]
 
 
-def refresh_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    """Typed rows of every run whose records are all well formed; other runs add nothing."""
-    bad_runs = parsed.where(F.col("reason").isNotNull()).select(*RUN_KEY).distinct()
-    return (parsed.join(bad_runs, RUN_KEY, "left_anti")
-            .select(*RUN_KEY, *[F.col(c) for c in columns]))
+def refresh_targets(parsed: DataFrame, columns: list[str], root: str) -> None:
+    """Load the runs in ``parsed`` into the item targets below ``root``, all or nothing per run.
+
+    The typed rows of all runs are staged in one write.  Each run is then counted on the staged
+    table, and those without a malformed record are published by one small table of runs.  Until
+    that is written, and for good if a run has a malformed record, readers see the rows published
+    before.
+    """
+    spark, load = parsed.sparkSession, f"load-{uuid.uuid4().hex}"
+    staged = f"{root}/rows/load={load}"
+    parsed.select(*RUN_KEY, *columns, F.col("reason").isNotNull().alias("_malformed")).write.parquet(staged)
+    runs = (spark.read.parquet(staged).groupBy(*RUN_KEY)
+            .agg(F.count(F.lit(1)).alias("target_rows"), F.count_if("_malformed").alias("malformed")))
+    runs.repartition(1).write.parquet(f"{root}/runs/load={load}")
+
+
+def published_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The runs whose rows are published, with the number of rows each loaded."""
+    return spark.read.parquet(f"{root}/runs").where(F.col("malformed") == 0).drop("malformed")
+
+
+def published_rows(spark: SparkSession, root: str, latest_only: bool = True) -> DataFrame:
+    """The rows of each unit's target: those of its latest published run, or of every published run."""
+    runs = published_runs(spark, root).select("load", *RUN_KEY)
+    if latest_only:
+        newest = F.row_number().over(Window.partitionBy("source_schema").orderBy(F.desc("run_stamp"), "load"))
+        runs = runs.withColumn("_newest", newest).where(F.col("_newest") == 1).drop("_newest")
+    return spark.read.parquet(f"{root}/rows").join(runs, ["load", *RUN_KEY], "left_semi").drop("load", "_malformed")
 
 
 def item_target_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load each landed item snapshot by position and typed schema, all or nothing per run."""
-    return refresh_rows(parsed_records(spark, sf_dir), typed_columns(spark, sf_dir))
+    """Load each landed item snapshot by position and typed schema; return the rows of the published runs."""
+    root = run_folder(spark, "item_target_refresh")
+    lines = read_table(spark, sf_dir, "landed_lines")
+    refresh_targets(bound_records(lines, item_columns(spark, sf_dir)), typed_columns(spark, sf_dir), root)
+    return published_rows(spark, root, latest_only=False)
 
 
 QUARANTINE_COLUMNS = ["key", "line_no", "record", "n_fields", "reason", "bad_column"]
@@ -98,7 +127,8 @@ def load_with_quarantine(parsed: DataFrame, columns: list[str], path: str) -> di
 def snapshot_load_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load landed snapshots record by record; return the malformed records set aside."""
     columns = typed_columns(spark, sf_dir)
-    paths = load_with_quarantine(parsed_records(spark, sf_dir), columns, run_folder(spark, "quarantine"))
+    records = bound_records(read_table(spark, sf_dir, "landed_lines"), item_columns(spark, sf_dir))
+    paths = load_with_quarantine(records, columns, run_folder(spark, "quarantine"))
     stored = spark.read.parquet(paths["all"]).withColumn("accepted", F.col("accepted").cast("boolean"))
     counts = (stored.groupBy(*RUN_KEY)
               .agg(F.count(F.when(F.col("accepted"), F.lit(1))).alias("loaded"),
@@ -108,7 +138,10 @@ def snapshot_load_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Items added, removed and changed between the two latest snapshots of each unit."""
+    """Items added, removed and changed between the two latest snapshots of each unit.
+
+    The two runs are chosen by their keys, so that no other run's text is parsed.
+    """
     lines = read_table(spark, sf_dir, "landed_lines")
     parts = key_parts("key")
     runs = (lines.where(is_data_file("key"))
@@ -117,19 +150,21 @@ def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
             .withColumn("rank", F.row_number().over(Window.partitionBy("source_schema").orderBy(F.desc("run_stamp"))))
             .where(F.col("rank") <= 2))
     pairs = runs.groupBy("source_schema").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 2)
-    runs = runs.join(pairs.select("source_schema"), "source_schema")
-
-    good = (parsed_records(spark, sf_dir).where(F.col("reason").isNull())
-            .select(*RUN_KEY, "key", "fields").join(runs, RUN_KEY))
-    header = (header_lines(lines).select(key_parts("key")["source_schema"].alias("source_schema"),
+    runs = stage(spark, runs.join(pairs.select("source_schema"), "source_schema"), "compared-runs")
+
+    chosen = (lines.withColumns({"_schema": parts["source_schema"], "_stamp": parts["run_stamp"]})
+              .join(runs.select(F.col("source_schema").alias("_schema"), F.col("run_stamp").alias("_stamp")),
+                    ["_schema", "_stamp"], "left_semi").select(lines.columns))
+    good = (bound_records(chosen, item_columns(spark, sf_dir)).where(F.col("reason").isNull())
+            .select(*RUN_KEY, "fields").join(runs, RUN_KEY))
+    header = (header_lines(chosen).select(key_parts("key")["source_schema"].alias("source_schema"),
                                          key_parts("key")["run_stamp"].alias("run_stamp"), "header")
               .join(runs.where(F.col("rank") == 1), RUN_KEY)
               .groupBy("source_schema").agg(F.min("header").alias("header")))
-    side = (good.groupBy("source_schema", "rank", F.col("fields")[1].alias("item_no"))
-            .agg(F.min("fields").alias("fields")))
-    new = side.where(F.col("rank") == 1).select("source_schema", "item_no", F.col("fields").alias("new"))
-    old = side.where(F.col("rank") == 2).select("source_schema", "item_no", F.col("fields").alias("old"))
-    both = new.join(old, ["source_schema", "item_no"], "full_outer").join(header, "source_schema", "left")
+    both = (good.groupBy("source_schema", F.col("fields")[1].alias("item_no"))
+            .agg(F.min(F.when(F.col("rank") == 1, F.col("fields"))).alias("new"),
+                 F.min(F.when(F.col("rank") == 2, F.col("fields"))).alias("old"))
+            .join(header, "source_schema", "left"))
     changed = F.filter(
         F.transform("header", lambda h, i: F.when(
             ~F.try_element_at("old", i + 1).eqNullSafe(F.try_element_at("new", i + 1)), h)),

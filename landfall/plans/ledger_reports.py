@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.temporal import ntz_literal
-from landfall.operators.ledger import (FAILED, IN_PROGRESS, LEDGER_COLUMNS, SUCCESS, hours_between,
-                                       ledger_current, ledger_failure, seconds_between)
+from landfall.operators.ledger import (FAILED, IN_PROGRESS, LEDGER_COLUMNS, SUCCESS, append_events, hours_between,
+                                       ledger_current, ledger_failure, read_ledger, seconds_between)
+from landfall.session import run_folder
 from landfall.sources.landed import is_data_file, key_parts
 from landfall.tables import read_table
 
@@ -63,26 +64,39 @@ def recover_stalled_runs(spark: SparkSession, ledger_path: str, as_of: dt.dateti
                          max_open_hours: int = 6) -> DataFrame:
     """Close every stalled run of a ledger folder as failed and return restart requests.
 
-    The closing events are appended to the ledger.  Each request names the job,
-    unit and target to load again, under a new run id (derived from the stopped
-    run's id and ``as_of``, so the same recovery always asks for the same ids)
-    and the minute stamp of ``as_of``.
+    The closing events are appended to the ledger.  Each job and unit is asked for once, however many
+    of its runs stalled: under a new run id (derived from its latest stopped run and ``as_of``, so the
+    same recovery always asks for the same ids) and a minute stamp from ``as_of`` on that no other
+    restart into the same landing folder has.
     """
-    from landfall.operators.ledger import append_events, read_ledger
-
     ledger = read_ledger(spark, ledger_path)
-    stalled = stalled_runs(ledger_current(ledger), as_of, max_open_hours)
-    closures = stalled_run_closures(ledger, as_of, max_open_hours)
-    append_events(closures, ledger_path)
+    append_events(stalled_run_closures(ledger, as_of, max_open_hours), ledger_path)
+    return restart_requests(stalled_runs(ledger_current(ledger), as_of, max_open_hours), as_of)
+
+
+def restart_requests(stalled: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One request per job and unit with a stalled run, each with a run id and landing stamp of its own."""
+    latest = Window.partitionBy("job_name", "source_schema").orderBy(F.desc("opened_at"), "run_id")
+    place = Window.partitionBy("source_schema", "target_table").orderBy("job_name")
     new_id = F.upper(F.substring(F.sha2(F.concat_ws("|", F.col("run_id"), F.lit(as_of.isoformat())), 256), 1, 32))
-    return stalled.select(F.col("run_id").alias("stopped_run_id"), "job_name", "source_schema", "target_table",
-                          new_id.alias("new_run_id"), F.lit(as_of.strftime("%Y%m%d_%H%M")).alias("new_run_stamp"))
+    minute = ntz_literal(as_of) + F.make_dt_interval(mins=F.row_number().over(place) - 1)
+    return (stalled.withColumn("nth", F.row_number().over(latest)).where(F.col("nth") == 1)
+            .select(F.col("run_id").alias("stopped_run_id"), "job_name", "source_schema", "target_table",
+                    new_id.alias("new_run_id"), F.date_format(minute, "yyyyMMdd_HHmm").alias("new_run_stamp")))
 
 
 def stalled_run_recovery(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                          max_open_hours: int = 6) -> DataFrame:
-    """Runs stopped without an outcome, to be closed as failed and run again."""
-    return stalled_runs(_current(spark, sf_dir), as_of, max_open_hours)
+    """Close runs stopped without an outcome as failed, request their restart, and return them.
+
+    The ledger table itself is only read: the closing events and the restart requests are written
+    below the shared root, as ``ledger`` and ``restarts`` of one run folder.
+    """
+    base = run_folder(spark, "stalled_run_recovery")
+    stalled = stalled_runs(_current(spark, sf_dir), as_of, max_open_hours)
+    append_events(stalled_run_closures(_ledger(spark, sf_dir), as_of, max_open_hours), f"{base}/ledger")
+    restart_requests(stalled, as_of).write.parquet(f"{base}/restarts")
+    return stalled
 
 
 def ledger_run_durations(spark: SparkSession, sf_dir: str) -> DataFrame:

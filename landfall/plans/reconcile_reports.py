@@ -75,9 +75,7 @@ def sampled_value_reconcile(spark: SparkSession, sf_dir: str, sample_size: int =
     if n > sample_size:
         fraction = min(1.0, (sample_size + 6 * math.sqrt(sample_size) + 10) / n)
         draw = F.xxhash64(F.col("item_no"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-        keys = both.where(draw < F.lit(fraction))
-        source = source.join(keys, "item_no", "left_semi")
-        target = target.join(keys, "item_no", "left_semi")
+        source, target = source.where(draw < F.lit(fraction)), target.where(draw < F.lit(fraction))
     diffs = item_differences(source, target, specs)
     columns = [s.target_column for s in specs if s.target_column != "item_no"]
     status = row_diff_status(diffs, columns).where(F.col("status").isin("differs", "same"))

@@ -208,3 +208,6 @@ def test_sampled_share_close_to_exact(spark, folder):
     got = R.sampled_value_reconcile(spark, folder).first()
     assert got.sampled_items >= min(10_000, len(exact))
     assert abs(got.differing_share - share) <= 0.25 * share
+    few = R.sampled_value_reconcile(spark, folder, sample_size=len(exact) // 4).first()
+    assert len(exact) // 4 <= few.sampled_items <= len(exact)
+    assert abs(few.differing_share - share) <= 0.15

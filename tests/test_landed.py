@@ -150,3 +150,15 @@ def test_records_match_reference_for_any_text(spark, records, chunk):
     fields = sorted((r.line_no, tuple(r.fields)) for r in record_fields(landed_records(df, chunk_lines=chunk))
                     .collect())
     assert fields == sorted((n, tuple(ref.split_fields(r))) for n, r in want)
+
+
+def test_a_malformed_run_leaves_the_published_rows(spark, scratch):
+    schema = "source_schema string, run_stamp string, item_no string, reason string"
+    first = [("north", "20240101_0100", "a", None), ("north", "20240101_0100", "b", None), ("south", "20240101_0100", "c", None)]
+    second = [("north", "20240102_0100", "d", None), ("north", "20240102_0100", None, "field_count"),
+              ("south", "20240102_0100", "e", None)]
+    for runs in (first, second):
+        LR.refresh_targets(spark.createDataFrame(runs, schema), ["item_no"], scratch)
+    assert sorted(tuple(r) for r in LR.published_rows(spark, scratch).collect()) == [
+        ("north", "20240101_0100", "a"), ("north", "20240101_0100", "b"), ("south", "20240102_0100", "e")]
+    assert sorted(r.target_rows for r in LR.published_runs(spark, scratch).collect()) == [1, 1, 2]

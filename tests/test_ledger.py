@@ -70,3 +70,17 @@ def test_recovery_closes_and_requests_restarts(spark, scratch):
     assert first[0].new_run_id != "stuck" and len(first[0].new_run_id) == 32
     assert _state(spark, path)["stuck"].status == "Failed"
     assert recover_stalled_runs(spark, path, as_of=dt.datetime(2024, 1, 2, 10, 0)).count() == 0
+
+
+def test_each_job_and_unit_restarts_once(spark):
+    from landfall.plans.ledger_reports import restart_requests
+
+    at = dt.datetime(2024, 1, 1)
+    stalled = spark.createDataFrame(
+        [("r1", "items", "north", "item", at), ("r2", "items", "north", "item", at + dt.timedelta(hours=1)),
+         ("r3", "items", "south", "item", at), ("r4", "prices", "north", "item", at)],
+        "run_id string, job_name string, source_schema string, target_table string, opened_at timestamp_ntz")
+    got = restart_requests(stalled, dt.datetime(2024, 1, 2, 9, 59)).collect()
+    assert {(r.stopped_run_id, r.new_run_stamp) for r in got} == {
+        ("r2", "20240102_0959"), ("r3", "20240102_0959"), ("r4", "20240102_1000")}
+    assert len({r.new_run_id for r in got}) == 3
