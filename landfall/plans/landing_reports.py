@@ -155,8 +155,10 @@ def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     chosen = (lines.withColumns({"_schema": parts["source_schema"], "_stamp": parts["run_stamp"]})
               .join(runs.select(F.col("source_schema").alias("_schema"), F.col("run_stamp").alias("_stamp")),
                     ["_schema", "_stamp"], "left_semi").select(lines.columns))
-    good = (bound_records(chosen, item_columns(spark, sf_dir)).where(F.col("reason").isNull())
-            .select(*RUN_KEY, "fields").join(runs, RUN_KEY))
+    # Written before the filter: pushed below the parse, it would split each record once per column.
+    parsed = stage(spark, bound_records(chosen, item_columns(spark, sf_dir)).select(*RUN_KEY, "fields", "reason"),
+                   "compared-records")
+    good = parsed.where(F.col("reason").isNull()).join(runs, RUN_KEY)
     header = (header_lines(chosen).select(key_parts("key")["source_schema"].alias("source_schema"),
                                          key_parts("key")["run_stamp"].alias("run_stamp"), "header")
               .join(runs.where(F.col("rank") == 1), RUN_KEY)
