@@ -56,6 +56,8 @@ class LoadSpec:
     load_type: str = "Full Load"
     # A view in the catalog, which other sessions read too, instead of one in this session only.
     persistent_target: bool = False
+    # The name the target is read under, if not that of the target table.
+    target_view: str | None = None
     to_text_pattern: str = TWENTY_FOUR_HOUR
     # A JDBC source: connection options, the extract query and an optional split.
     source_options: dict | None = None
@@ -132,7 +134,7 @@ def full_load(spark: SparkSession, source: DataFrame | None, specs: list, spec:
         target_rows = spark.read.parquet(version).count()
         if target_rows != source_rows:
             raise CountMismatch(f"source_rows {source_rows} != target_rows {target_rows}")
-        publish_version(spark, spec.target_table, version, spec.persistent_target)
+        publish_version(spark, spec.target_view or spec.target_table, version, spec.persistent_target)
         outcome = spark.range(1).select(F.lit(run_id).alias("run_id"),
                                         F.lit(source_rows).cast("long").alias("source_rows"),
                                         F.lit(target_rows).cast("long").alias("target_rows"),

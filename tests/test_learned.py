@@ -59,3 +59,16 @@ def test_master_loads_run_for_each_planned_table(spark, sf_small, scratch):
                                                          dt.datetime(2026, 7, 1, 1, 30)).collect()}
     assert runs[jobs[0]].status == "Success" and runs[jobs[0]].source_rows == 25
     assert set(runs) == set(sources)
+
+
+def test_master_loads_keep_the_units_apart(spark, scratch):
+    import datetime as dt
+
+    plan = spark.createDataFrame([("customers", unit, "erp", "Customer", "customer_master", "glue", "Full Load")
+                                  for unit in ("north", "south")],
+                                 "job_name string, source_schema string, source_database string, source_table string, "
+                                 "target_table string, service string, load_type string")
+    sources = {("customers", "north"): spark.range(3), ("customers", "south"): spark.range(5)}
+    runs = risk.run_master_loads(spark, plan, sources, scratch, dt.datetime(2026, 7, 1, 1, 30)).collect()
+    assert {(r.source_schema, r.status, r.target_rows) for r in runs} == {("north", "Success", 3), ("south", "Success", 5)}
+    assert spark.table("customer_master_north").count() == 3 and spark.table("customer_master_south").count() == 5
