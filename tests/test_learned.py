@@ -39,7 +39,7 @@ def test_price_outliers_have_reasons(spark, sf_small):
 
 
 def test_master_table_plan_covers_other_jobs(spark, sf_small):
-    jobs = {r.job_name for r in risk.master_table_full_load(spark, sf_small).collect()}
+    jobs = {r.job_name for r in risk.master_load_plan(spark, sf_small).collect()}
     ledger = {r.job_name for r in spark.read.parquet(f"{sf_small}/load_ledger.parquet")
               .where("seq = 0").select("job_name").distinct().collect()}
     assert jobs == ledger - {"item_full_load"}
@@ -48,7 +48,7 @@ def test_master_table_plan_covers_other_jobs(spark, sf_small):
 def test_master_loads_run_for_each_planned_table(spark, sf_small, scratch):
     import datetime as dt
 
-    plan = risk.master_table_full_load(spark, sf_small)
+    plan = risk.master_load_plan(spark, sf_small)
     jobs = [r.job_name for r in plan.select("job_name").distinct().collect()][:2]
     # Source tables made up for the test: the ledger carries no rows of the other master tables.
     sources = {jobs[0]: spark.range(25).select(F.col("id").alias("code"), F.lit("x").alias("name"),
@@ -72,3 +72,16 @@ def test_master_loads_keep_the_units_apart(spark, scratch):
     runs = risk.run_master_loads(spark, plan, sources, scratch, dt.datetime(2026, 7, 1, 1, 30)).collect()
     assert {(r.source_schema, r.status, r.target_rows) for r in runs} == {("north", "Success", 3), ("south", "Success", 5)}
     assert spark.table("customer_master_north").count() == 3 and spark.table("customer_master_south").count() == 5
+
+
+def test_every_master_table_with_a_source_is_loaded(spark, sf_small):
+    spark = spark.newSession()  # has no target views of other tests
+    ended = {r.job_name: r for r in risk.master_table_full_load(spark, sf_small).collect()}
+    assert set(ended) == {r.job_name for r in risk.master_load_plan(spark, sf_small).collect()}
+    for job, run in ended.items():
+        name = job.removesuffix("_full_load")
+        if name in risk.MASTER_TABLES:
+            rows = spark.read.parquet(f"{sf_small}/{name}_source.parquet").count()
+            assert (run.status, run.source_rows, run.target_rows) == ("Success", rows, rows), run.comment
+        else:
+            assert (run.status, run.run_id) == ("No source", None)
