@@ -34,6 +34,10 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The same for files that other systems read: backslashes inside quoted fields stay single.  Text
+# ending in a backslash cannot be quoted so, which is why snapshots that are loaded back use the above.
+PLAIN_WRITE_OPTIONS = {**WRITE_OPTIONS, "charToEscapeQuoteEscaping": "\u0000"}
+
 # Options of Spark's CSV reader for the dialect.  The null token is set to a
 # value that cannot occur, so that a quoted empty field reads back as empty text
 # and an empty field as null, exactly as landed.

@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.dialect import binary_from_display
+from landfall.functions.dialect import binary_from_display, record_text
 from landfall.functions.temporal import TWENTY_FOUR_HOUR, ntz_literal, timestamp_text
 from landfall.functions.text import load_rule
 from landfall.operators.ledger import (RUN_COLUMNS, append_events, ledger_current, ledger_failure,
                                        ledger_open, ledger_success, read_ledger)
 from landfall.operators.refresh import publish_version, stage_version
 from landfall.session import run_folder, stage
-from landfall.sources.delimited import delimited_export, delimited_load, read_delimited_text
+from landfall.sources.delimited import delimited_export, delimited_load, read_delimited_text, render_text, write_text
 from landfall.sources.jdbc import Split, jdbc_query_scan
 from landfall.sources.landed import spark_type
 from landfall.sources.snapshots import run_stamp, snapshot_manifest, snapshot_path
@@ -256,21 +256,21 @@ def snapshot_landing(spark: SparkSession, sf_dir: str,
         "run_stamp", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "n_files")
 
 
-def exported_records(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Read exported snapshot files back and render each record's text in the dialect."""
-    from landfall.functions.dialect import record_text
+def export_items(source: DataFrame, specs: list, path: str) -> DataFrame:
+    """Write the item extract as pipe-delimited text; return ``item_no`` and the text of each record.
 
-    text = read_delimited_text(spark, path, names)
-    return text.select(F.col(f"`{names[1]}`").alias("item_no"),
-                       record_text([F.col(f"`{n}`") for n in names]).alias("record"))
+    The values are rendered once into a staged copy, which the files and the result both come from.
+    """
+    text = _staged(render_text(extract(source, specs)))
+    write_text(text, path, plain=True)
+    item_no = next(s.source_column for s in specs if s.target_column == "item_no")
+    return text.select(F.col(f"`{item_no}`").alias("item_no"), record_text([F.col(f"`{n}`") for n in text.columns]).alias("record"))
 
 
 def delimited_export_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the item extract as pipe-delimited text and return each record's text, as read back."""
-    specs = item_columns(spark, sf_dir)
+    """Export the item table for other systems, and return each record as it stands in the files."""
     path = f"{run_folder(spark, 'delimited_export')}/export"
-    delimited_export(extract(read_table(spark, sf_dir, "item_source"), specs), path)
-    return exported_records(spark, path, [s.source_column for s in sorted(specs, key=lambda s: s.position)])
+    return export_items(read_table(spark, sf_dir, "item_source"), item_columns(spark, sf_dir), path)
 
 
 def snapshot_roundtrip_check(spark: SparkSession, sf_dir: str, files: int = 4) -> DataFrame:

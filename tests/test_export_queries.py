@@ -5,11 +5,13 @@ from __future__ import annotations
 import decimal
 import math
 import os
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from landfall.plans import item_load
+from landfall.tables import item_columns
 
 CTL = "".join(chr(i) for i in range(33))
 
@@ -68,6 +70,18 @@ def test_delimited_export_records(spark, folder):
         assert g == w
 
 
+def test_returned_records_stand_word_for_word_in_the_files(spark, folder, scratch):
+    source = spark.read.parquet(f"{folder}/item_source.parquet")
+    records = item_load.export_items(source, item_columns(spark, folder), f"{scratch}/export").collect()
+    files = [p.read_bytes().decode() for p in Path(f"{scratch}/export").glob("part-*.csv")]
+    header = files[0].split("\n", 1)[0] + "\n"
+    assert all(f.startswith(header) for f in files)
+    assert "".join(sorted("".join(f[len(header):] for f in files))) == "".join(sorted("".join(r.record + "\n" for r in records)))
+    text = "\n" + "".join(f[len(header):] for f in files)
+    assert all(f"\n{r.record}\n" in text for r in records)
+    assert any("\\" in r.record.replace('\\"', "") for r in records)  # backslashes that escape nothing
+
+
 def test_item_snapshot_extract_values(spark, folder):
     src = pd.read_parquet(os.path.join(folder, "item_source.parquet"))
     specs = pd.read_parquet(os.path.join(folder, "column_specs.parquet")).drop_duplicates("position")
