@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -78,7 +79,7 @@ def refresh_targets(parsed: DataFrame, columns: list[str], root: str) -> None:
     that is written, and for good if a run has a malformed record, readers see the rows published
     before.
     """
-    spark, load = parsed.sparkSession, f"load-{uuid.uuid4().hex}"
+    spark, load = parsed.sparkSession, f"load-{time.time_ns():020d}-{uuid.uuid4().hex}"
     staged = f"{root}/rows/load={load}"
     parsed.select(*RUN_KEY, *columns, F.col("reason").isNotNull().alias("_malformed")).write.parquet(staged)
     runs = (spark.read.parquet(staged).groupBy(*RUN_KEY)
@@ -92,10 +93,10 @@ def published_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def published_rows(spark: SparkSession, root: str, latest_only: bool = True) -> DataFrame:
-    """The rows of each unit's target: those of its latest published run, or of every published run."""
+    """The rows of each unit's target: the newest run of its latest load, or every published run."""
     runs = published_runs(spark, root).select("load", *RUN_KEY)
     if latest_only:
-        newest = F.row_number().over(Window.partitionBy("source_schema").orderBy(F.desc("run_stamp"), "load"))
+        newest = F.row_number().over(Window.partitionBy("source_schema").orderBy(F.desc("load"), F.desc("run_stamp")))
         runs = runs.withColumn("_newest", newest).where(F.col("_newest") == 1).drop("_newest")
     return spark.read.parquet(f"{root}/rows").join(runs, ["load", *RUN_KEY], "left_semi").drop("load", "_malformed")
 
