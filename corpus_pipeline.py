@@ -43,7 +43,7 @@ def mask_persons(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and leave out documents so that the sources reach their target weights."""
-    return _recounted(mix_documents(docs))
+    return _recounted(mix_documents(docs, whole_texts=True))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

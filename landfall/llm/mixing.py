@@ -77,8 +77,14 @@ def apportion(parties: DataFrame, group: list[str], party: str, votes: str, seat
             .select(*columns, (F.col("_sure") + F.col("_extra")).alias(name)))
 
 
-def shard_of(shards: int, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(shards))
+def with_shards(rows: DataFrame, sizes: DataFrame, seed: int, rows_per_shard: int = 10_000) -> DataFrame:
+    """``rows`` (with doc_id and key) and their ``shard``; a source has one for every ``rows_per_shard`` rows in ``sizes``.
+
+    Only sources of several shards are looked up, so that table is small enough for every task.
+    """
+    several = sizes.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / rows_per_shard).alias("_shards")).where("_shards > 1")
+    shard = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.coalesce("_shards", F.lit(1)))
+    return rows.join(F.broadcast(several), "key", "left").withColumn("shard", shard).drop("_shards")
 
 
 def order_of(seed: int) -> Column:
@@ -86,14 +92,14 @@ def order_of(seed: int) -> Column:
 
 
 def mixing_plan(sizes: DataFrame, seed: int = 17, block_words: int = 10, rows_per_shard: int = 10_000,
-                weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3) -> tuple[DataFrame, int]:
-    """What each shard of each source gives to the mix, and the number of shards.
+                weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3, whole_texts: bool = False) -> DataFrame:
+    """What each shard of each source gives to the mix.
 
     ``sizes``: doc_id, key, source, size.  A shard gives ``repeats`` whole passes, then the documents
-    whose order is below ``edge``, and ``part`` words of the one at the edge.
+    whose order is below ``edge``, and ``part`` words of the one at the edge.  With ``whole_texts`` that
+    is all of its words or none, so that the source comes as near to its target as whole texts allow.
     """
-    shards = max(1, -(-sizes.count() // rows_per_shard))
-    runs = (sizes.withColumns({"shard": shard_of(shards, seed), "edge": order_of(seed)})
+    runs = (with_shards(sizes, sizes, seed, rows_per_shard).withColumn("edge", order_of(seed))
             .groupBy("key", "shard", "edge").agg(F.sum("size").alias("size")))
     whole = Window.partitionBy()
     targets = (source_targets(sizes, weights, most_repeats)
@@ -109,10 +115,16 @@ def mixing_plan(sizes: DataFrame, seed: int = 17, block_words: int = 10, rows_pe
     before = Window.partitionBy("key", "shard").orderBy("edge").rowsBetween(Window.unboundedPreceding, -1)
     edges = (runs.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).join(quotas, ["key", "shard"])
              .where("before <= rest")
-             .groupBy("key", "shard", "source_size", "target", "repeats", "rest").agg(F.max(F.struct("before", "edge")).alias("last"))
+             .groupBy("key", "shard", "source_size", "target", "repeats", "rest").agg(F.max(F.struct("before", "edge", "size")).alias("last"))
              .select("key", "shard", "source_size", "target", "repeats", F.col("last.edge").alias("edge"),
-                     (F.col("rest") - F.col("last.before")).alias("part")))
-    return edges, shards
+                     (F.col("rest") - F.col("last.before")).alias("part"), F.col("last.size").alias("edge_size")))
+    if whole_texts:  # in the order of the shards, until the source has what the parts would add up to
+        source = Window.partitionBy("key")
+        open_size = F.when(F.col("part") > 0, F.col("edge_size")).otherwise(F.lit(0))
+        earlier = F.coalesce(F.sum(open_size).over(source.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        nearer = (F.col("part") > 0) & (earlier + F.col("edge_size") / 2 <= F.sum("part").over(source))
+        edges = edges.withColumn("part", F.when(nearer, F.col("edge_size")).otherwise(F.lit(0)))
+    return edges.drop("edge_size")
 
 
 def taken_words(seed: int = 17) -> Column:
@@ -134,25 +146,24 @@ def mix_sizes(docs: DataFrame, seed: int = 17) -> DataFrame:
     taken alike, so the result depends on the rows alone and not on their order.
     """
     sizes = stage(docs.sparkSession, _sized(docs), "mix-sizes")
-    plan, shards = mixing_plan(sizes, seed)
-    return (sizes.withColumn("shard", shard_of(shards, seed)).join(plan, ["key", "shard"])
+    return (with_shards(sizes, sizes, seed).join(mixing_plan(sizes, seed), ["key", "shard"])
             .select("doc_id", "size", "source_size", "target", taken_words(seed).alias("taken")))
 
 
-def mix_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
+def mix_documents(docs: DataFrame, seed: int = 17, whole_texts: bool = False) -> DataFrame:
     """The mix itself: the columns of ``docs``, each row as often as the mix takes it.
 
-    The document at a shard's edge also gives its first words, up to the quota.  Other rows keep
-    their whole text; documents without words are left out, as the mix takes no words from them.
+    With ``whole_texts`` every text stays whole, and a source misses its target by up to half a document.
+    Otherwise the document at a shard's edge also gives its first words, up to the quota.  Documents
+    without words are left out, as the mix takes no words from them.
     """
     columns = docs.columns
     sizes = stage(docs.sparkSession, _sized(docs), "mix-sizes")
-    plan, shards = mixing_plan(sizes, seed)
-    plan = stage(docs.sparkSession, plan, "mix-plan").select(*(F.col(c).alias(f"_mix_{c}") for c in plan.columns))
+    plan = stage(docs.sparkSession, mixing_plan(sizes, seed, whole_texts=whole_texts), "mix-plan")
+    plan = plan.select(*(F.col(c).alias(f"_mix_{c}") for c in plan.columns))
     text = F.col("_row.text").cast("string")
-    rows = (docs.select(F.struct(*columns).alias("_row"), "doc_id", source_key(docs["source"]).alias("key"),
-                        word_count(docs["text"].cast("string")).alias("size"))
-            .withColumn("shard", shard_of(shards, seed)))
+    rows = with_shards(docs.select(F.struct(*columns).alias("_row"), "doc_id", source_key(docs["source"]).alias("key"),
+                                   word_count(docs["text"].cast("string")).alias("size")), sizes, seed)
     taken = (rows.join(plan, (F.col("key") == F.col("_mix_key")) & (F.col("shard") == F.col("_mix_shard")))
              .withColumnsRenamed({f"_mix_{c}": c for c in ("repeats", "edge", "part")})
              .where("size > 0").withColumn("taken", taken_words(seed)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from landfall.llm.documents import documents
@@ -33,6 +34,27 @@ def test_mix_meets_its_targets(odd_docs, no_docs):
     assert mix_sizes(no_docs).count() == mix_documents(no_docs).count() == 0
 
 
+def test_mixed_texts_stay_whole(spark, odd_docs):
+    texts = {r.doc_id: r.text for r in odd_docs.collect()}
+    mixed = corpus_pipeline.mix_sources(spark, odd_docs, "").collect()
+    assert mixed and all(r.text == texts[r.doc_id] for r in mixed)
+    rows = [(k, f"s{k % 40}", " ".join(["word"] * (20 + k * 7 % 60))) for k in range(800)]  # made-up texts in 40 small sources
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    targets = {f"s{r.doc_id % 40}": r.target for r in mix_sizes(docs).collect()}
+    taken = Counter()
+    for r in mix_documents(docs, whole_texts=True).collect():
+        assert r.text == rows[r.doc_id][2]
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[source] - target) <= 80 / 2 + 10 for source, target in targets.items())
+
+
+def test_small_sources_in_a_large_corpus_meet_their_targets(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "if(id < 20, 'small', 'large') AS source",
+                                           "if(id < 20, 'a text of five words', 'one') AS text")
+    small = mix_sizes(docs).where("doc_id < 20").collect()
+    assert small[0].target == 300 and sum(r.taken for r in small) == 300
+
+
 def test_stages_in_a_row(spark, sf_tiny, odd_docs):
     docs = documents(spark, sf_tiny)
     for _, function in corpus_pipeline.STAGES[:-1]:
