@@ -26,8 +26,14 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language, and fill in ``lang`` where it is missing."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a recognisable language, and fill in ``lang`` where it is missing.
+
+    If no document has a ``lang`` to learn from, all texts with letters stay, and ``lang`` stays null.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

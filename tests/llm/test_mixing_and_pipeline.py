@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from landfall.llm.documents import documents
 from landfall.llm.mixing import apportion, mix_documents, mix_sizes
@@ -55,6 +57,15 @@ def test_small_sources_in_a_large_corpus_meet_their_targets(spark):
     assert small[0].target == 300 and sum(r.taken for r in small) == 300
 
 
+def test_texts_without_any_language_label_stay(spark, odd_docs, texts):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, unlabelled, "")
+    assert kept.columns == odd_docs.columns
+    rows = kept.collect()
+    lettered = [k for k, t in texts.items() if any(c.isalpha() for c in t or "")]
+    assert Counter(r.doc_id for r in rows) == Counter([*lettered, 1, 1, None]) and {r.lang for r in rows} == {None}
+
+
 def test_stages_in_a_row(spark, sf_tiny, odd_docs):
     docs = documents(spark, sf_tiny)
     for _, function in corpus_pipeline.STAGES[:-1]:
