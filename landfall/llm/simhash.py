@@ -233,12 +233,16 @@ def document_simhashes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component: the one with the least ``doc_id``.
+    """``docs`` with one row of each near-duplicate component: the one with the least ``doc_id``.
 
-    Of rows that share a doc_id one stays.  Rows without a doc_id all stay, as nothing names them.
+    Rows without a doc_id come after those with one; among rows with the same, a hash of the text decides.
     """
-    first = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id")
-    once = Window.partitionBy("doc_id").orderBy("doc_id")
-    number = spare_name(docs.columns, "copy")
-    kept = docs.join(first, "doc_id", "left_semi").withColumn(number, F.row_number().over(once)).where(F.col(number) == 1)
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    key, number = spare_name(docs.columns, "key"), spare_name(docs.columns, "copy")
+    named = docs.withColumn(key, F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("name"),
+                                          F.md5(docs["text"].cast("string")).alias("hash")))
+    first = (near_duplicates(named.select(F.col(key).alias("doc_id"), "text"), shingle, max_bits)
+             .where("doc_id = component_id").select(F.col("doc_id").alias(key)))
+    others = F.struct(*(c for c in docs.columns if c != "text")).cast("string")
+    once = Window.partitionBy(key).orderBy(others)
+    kept = named.join(first, key, "left_semi").withColumn(number, F.row_number().over(once)).where(F.col(number) == 1)
+    return kept.select(docs.columns)

@@ -49,6 +49,13 @@ def test_near_duplicates_equal_brute_force(odd_docs, texts):
     assert Counter(r.doc_id for r in kept.collect()) == Counter({*group.values(), None})
 
 
+def test_one_row_of_each_component_stays(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")  # made-up texts
+    rows = [(1, one), (1, two), (2, two), (None, one), (None, three), (None, three), (5, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter([(1, one), (1, two), (None, three), (5, None)])
+
+
 def test_close_pairs_connect_what_is_close():
     rng = np.random.default_rng(1)
     seeds = rng.integers(0, 1 << 63, 40, np.uint64)
