@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import hash_spans, mix, slices
-from landfall.llm.documents import bounded_sample, documents, fold, spare_name
+from landfall.llm.documents import documents, fold, spare_name
 from landfall.session import stage
 
 LONGEST = 4
@@ -132,11 +132,22 @@ def _count(docs: DataFrame, languages: list[str]) -> DataFrame:
             .groupBy("n", "hash", "lang").agg(F.sum("count").alias("count")))
 
 
+def even_share(counts: list[int], most: int) -> float:
+    """How many texts each language may give so that all together give ``most``; small ones give all they have."""
+    for k, count in enumerate(sorted(counts)):
+        share = most / (len(counts) - k)
+        if count > share:
+            return share
+        most -= count
+    return max(counts, default=0)
+
+
 def learn_languages(docs: DataFrame, most_texts: int = 4_000, most_languages: int = 200,
                     most_entries: int = 50_000) -> LanguageModel:
     """Fit the model on ``docs`` (doc_id, text, lang); rows with a null are skipped.
 
-    About ``most_texts`` texts are used at the most, chosen by a hash of their id.  The model keeps the
+    About ``most_texts`` texts are used at the most, chosen by a hash of their id and shared evenly among
+    the languages, so that rare ones keep theirs in a corpus of any size.  The model keeps the
     ``most_languages`` most frequent languages and, of words and of each n-gram length, the
     ``most_entries`` most frequent ones.
     """
@@ -144,7 +155,11 @@ def learn_languages(docs: DataFrame, most_texts: int = 4_000, most_languages: in
         "doc_id", docs["text"].cast("string").alias("text"), docs["lang"].cast("string").alias("lang"))
     common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     languages = sorted(row["lang"] for row in common)
-    sample = bounded_sample(labelled.where(F.col("lang").isin(languages)), "doc_id", most_texts)
+    share, spread = even_share([row["count"] for row in common], most_texts), 1 << 30
+    limits = docs.sparkSession.createDataFrame([(row["lang"], int(spread * min(1, share / row["count"]))) for row in common],
+                                               "lang string, limit long")
+    sample = (labelled.join(F.broadcast(limits), "lang")
+              .where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(spread)) < F.col("limit")).drop("limit"))
     counts = stage(docs.sparkSession, _count(sample, languages), "language-counts")
     keys, logs = [], []
     for n in range(LONGEST + 1):

@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from landfall.llm.documents import documents
-from landfall.llm.language import document_languages, identify_languages, learn_languages
+from landfall.llm.language import document_languages, even_share, identify_languages, learn_languages
 from landfall.llm.personal_data import KINDS, find_personal_data, mask_personal_data
 from landfall.llm.quality_model import learn_quality, quality_scores, score_quality
 from landfall.llm.quality_rules import filter_by_rules, fit_rules, rule_verdicts
@@ -52,6 +52,15 @@ def test_languages_of_odd_rows(odd_docs, no_docs, texts):
     assert {r.lang_pred for r in identify_languages(odd_docs, learn_languages(no_docs)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_in_a_large_corpus(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id < 20, 'zu', 'en') AS lang",
+                                          "if(id < 20, 'ngiyabonga kakhulu', 'thank you') AS text")  # made-up texts
+    model = learn_languages(docs, most_texts=100)
+    asked = spark.createDataFrame([(1, "ngiyabonga kakhulu"), (2, "thank you")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(asked, model).collect()} == {1: "zu", 2: "en"}
+    assert even_share([20, 39_980], 100) == 80 and even_share([3, 4], 100) == 4 and even_share([], 100) == 0
+
+
 def test_quality_of_held_out_texts(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = read_table(spark, folder, "labels").where("quality is not null")
