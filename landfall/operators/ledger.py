@@ -137,10 +137,10 @@ def ledger_current(ledger: DataFrame) -> DataFrame:
 def append_events(events: DataFrame, ledger_path: str) -> str:
     """Append a batch of events to the ledger folder, in a subfolder of its own.
 
-    A batch holds one or two events per run it touches, so it is written as one file.
+    A batch of a few events becomes one file; one that closes many runs is written by several tasks.
     """
     path = f"{ledger_path.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    _events(events).repartition(1).write.mode("errorifexists").parquet(path)
+    _events(events).hint("rebalance").write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -47,6 +47,17 @@ def test_transitions(spark, scratch):
     assert s["ok"].opened_at == T0 and s["ok"].closed_at == t1
 
 
+def test_large_batches_are_written_in_parallel(spark, scratch):
+    path, merge = f"{scratch}/ledger", "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # as if every part were large
+    try:
+        append_events(ledger_open(_runs(spark, [f"run{k}" for k in range(200)])), path)
+    finally:
+        spark.conf.unset(merge)
+    ledger = read_ledger(spark, path)
+    assert ledger.count() == 200 and len(ledger.inputFiles()) > 1
+
+
 def test_stalled_runs_are_closed(spark, scratch):
     path = f"{scratch}/ledger"
     append_events(ledger_open(_runs(spark, ["stuck", "fresh"]).withColumn(
