@@ -2,7 +2,7 @@
 
 Texts of a batch are laid end to end in one byte buffer, each followed by a line break, so
 one vectorised pass serves all of them.  A word is a run of bytes other than space and
-U+0009 to U+000D.
+U+0009 to U+000D, unless ``Texts`` is told otherwise.
 """
 
 from __future__ import annotations
@@ -65,10 +65,11 @@ class Texts:
 
     ``data``: all bytes; ``begin``/``end``: byte range of each text, without the line break
     behind it; ``start``/``size``: byte range of each word; ``first``: index of each text's
-    first word, with the number of all words at the end.  Null texts count as empty.
+    first word, with the number of all words at the end.  Null texts count as empty.  ``between``
+    marks the bytes that part words; the line break must be one.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, between: np.ndarray = SPACE):
         joined = pc.binary_join_element_wise(pc.fill_null(column.cast(pa.large_string()), ""),
                                              pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
         offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:joined.offset + len(joined) + 1]
@@ -76,7 +77,7 @@ class Texts:
         self.data = np.concatenate([raw, np.zeros(_PADDING, np.uint8)])
         offsets = offsets - offsets[0]
         self.begin, self.end = offsets[:-1], offsets[1:] - 1
-        self.space = SPACE[raw]
+        self.space = between[raw]
         edges = np.flatnonzero(np.diff(self.space, prepend=True))
         self.start = edges[::2]
         self.size = edges[1::2] - self.start
