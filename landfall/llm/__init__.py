@@ -13,6 +13,9 @@ it to a whole ``documents`` table:
 * ``quality_model``  - factorisation machine for text quality
 * ``quality_rules``  - learned decision list over text statistics
 * ``mixing``         - apportioning a corpus to target source weights
+* ``copies``         - exact copies by an exchange of compressed fingerprints
+* ``divergence``     - how the sources of each language differ in their terms
+* ``alignment``      - groups of tokens by which two tokenizers cover the same bytes
 
 Text is processed in Arrow batches; ``arrays`` holds the shared NumPy helpers.
 """
