@@ -7,7 +7,8 @@ Rules of the dialect, as the landing area holds it:
 * text is trimmed of leading and trailing spaces and tabs;
 * a field holding ``|``, a double quote or a line break is put in double quotes,
   each inner double quote written as ``\\"``; a quoted line break continues the
-  record on the next line;
+  record on the next line (exports also double the backslashes in quotes, so that
+  text ending in one can be read back);
 * decimals are plain, zero with more than six places in scientific form (``0E-20``);
 * dates ``yyyy-MM-dd``; binary as upper-case hex byte pairs in brackets (``[00 07 D1]``).
 """
@@ -20,9 +21,9 @@ from pyspark.sql import types as T
 
 SEPARATOR = "|"
 
-# Pattern of one field: a double-quoted field whose inner quotes are escaped as \",
-# or any run of characters other than the separator.  Group 1 is the field text.
-FIELD_PATTERN = r'(?:^|\|)("(?:\\"|[^"])*"|[^|]*)'
+# Pattern of one field behind its separator: a double-quoted field whose inner quotes are escaped
+# as \", or any run of characters other than the separator.  Group 1 is the field text.
+FIELD_PATTERN = r'\|("(?:\\"|[^"])*"|[^|]*)'
 
 # Options of Spark's CSV writer that produce the dialect from pre-rendered text.
 WRITE_OPTIONS = {
@@ -34,10 +35,6 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The same for files that other systems read: backslashes inside quoted fields stay single.  Text
-# ending in a backslash cannot be quoted so, which is why snapshots that are loaded back use the above.
-PLAIN_WRITE_OPTIONS = {**WRITE_OPTIONS, "charToEscapeQuoteEscaping": "\u0000"}
-
 # Options of Spark's CSV reader for the dialect.  The null token is set to a
 # value that cannot occur, so that a quoted empty field reads back as empty text
 # and an empty field as null, exactly as landed.
@@ -90,8 +87,9 @@ def value_text(col: Column | str, dtype: T.DataType) -> Column:
 
 
 def quote_field(text: Column) -> Column:
-    """Quote one rendered value as the dialect does; null becomes an empty field."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('\\"')), F.lit('"'))
+    """Quote one rendered value as exports do; null becomes an empty field."""
+    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+    quoted = F.concat(F.lit('"'), escaped, F.lit('"'))
     return (F.when(text.isNull(), F.lit(""))
             .when(text == F.lit(""), F.lit('""'))
             .when(text.rlike('[|"\n\r]'), quoted)
@@ -104,8 +102,11 @@ def record_text(texts: list[Column]) -> Column:
 
 
 def split_fields(record: Column | str) -> Column:
-    """Split a record into its raw fields, keeping separators inside quotes."""
-    return F.regexp_extract_all(_col(record), F.lit(FIELD_PATTERN), F.lit(1))
+    """Split a record into its raw fields, keeping separators inside quotes.
+
+    With a separator in front every field has one, so that an empty first field counts too.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(SEPARATOR), _col(record)), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

@@ -129,7 +129,9 @@ def full_load(spark: SparkSession, source: DataFrame | None, specs: list, spec:
         delimited_export(extracted, landed, count=False)
         if snapshot_manifest(spark, landed).limit(1).count() == 0:
             raise RuntimeError(f"no data file landed under {landed}")
-        loaded = delimited_load(spark, landed, target_schema(specs))
+        binary = {f.name for f in source.schema.fields if isinstance(f.dataType, T.BinaryType)}
+        hex_text = tuple(s.target_column for s in specs if s.target_column in binary)  # empty binary is empty text, not null
+        loaded = delimited_load(spark, landed, target_schema(specs), hex_text)
         version = stage_version(loaded, spec.target_root, f"{stamp}-{run_id}")
         target_rows = spark.read.parquet(version).count()
         if target_rows != source_rows:
@@ -262,7 +264,7 @@ def export_items(source: DataFrame, specs: list, path: str) -> DataFrame:
     The values are rendered once into a staged copy, which the files and the result both come from.
     """
     text = _staged(render_text(extract(source, specs)))
-    write_text(text, path, plain=True)
+    write_text(text, path)
     item_no = next(s.source_column for s in specs if s.target_column == "item_no")
     return text.select(F.col(f"`{item_no}`").alias("item_no"), record_text([F.col(f"`{n}`") for n in text.columns]).alias("record"))
 

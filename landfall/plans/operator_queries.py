@@ -279,7 +279,7 @@ def _value_text(c: str) -> str:
 def _field(c: str) -> str:
     t = _value_text(c)
     return (f"CASE WHEN ({t}) IS NULL THEN '' WHEN ({t}) = '' THEN '\"\"' "
-            f"WHEN regexp_matches({t}, '[|\"\\n\\r]') THEN '\"' || replace({t}, '\"', '\\\"') || '\"' ELSE {t} END")
+            f"WHEN regexp_matches({t}, '[|\"\\n\\r]') THEN '\"' || replace(replace({t}, '\\', '\\\\'), '\"', '\\\"') || '\"' ELSE {t} END")
 
 
 EXPORTED_RECORDS_SQL = ("SELECT trim(item_no, ' ' || chr(9)) AS item_no, concat_ws('|', "

@@ -9,16 +9,14 @@ import os
 
 import duckdb
 
-TABLES = ["item_source", "target_items", "item_changes", "load_ledger", "landed_files", "landed_lines",
-          "column_specs"]
-
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A connection with every Parquet table of the folder as a view of its name."""
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(folder)):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
     return con
 
 

@@ -53,7 +53,7 @@ def _field(text):
     if text == "":
         return '""'
     if any(c in text for c in '|"\n\r'):
-        return '"' + text.replace('"', '\\"') + '"'
+        return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
     return text
 
 

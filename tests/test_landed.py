@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from landfall.functions.dialect import split_fields, unquote
 from landfall.plans import landing_reports as LR
 from landfall.sources.landed import landed_records, record_fields
 from tests import landed_reference as ref
@@ -162,3 +164,9 @@ def test_a_malformed_run_leaves_the_published_rows(spark, scratch):
     assert sorted(tuple(r) for r in LR.published_rows(spark, scratch).collect()) == [
         ("north", "20240101_0100", "a"), ("north", "20240101_0100", "b"), ("south", "20240102_0100", "e")]
     assert sorted(r.target_rows for r in LR.published_runs(spark, scratch).collect()) == [1, 1, 2]
+
+
+@pytest.mark.parametrize("record", ["|a|b", "||", "|", "", "a||", '"x|y"|', '|"x|y"|""', "a|b"])
+def test_empty_first_fields_count(spark, record):
+    found = spark.createDataFrame([(record,)], "record string").select(F.transform(split_fields("record"), unquote).alias("fields")).first().fields
+    assert found == ref.split_fields(record)
