@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import load_rule
-from landfall.operators.refresh import publish_version, stage_version
+from landfall.operators.keyed import UNCHANGED, UPDATED, create_keyed, keyed_rows, merge_keyed, publish_keyed
 from landfall.session import run_folder
 from landfall.tables import read_table
 
@@ -26,38 +26,32 @@ def latest_changes(changes: DataFrame) -> DataFrame:
            else F.col(f"v.{c}")).alias(c) for c in MERGED_COLUMNS])
 
 
-def merge_latest_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert: items with a captured version take its values, the others keep the target's.
+def one_per_item(target: DataFrame) -> DataFrame:
+    """The merged columns of a warehouse table whose repeated rows are identical."""
+    return (target.groupBy("item_no").agg(F.max(F.struct(*MERGED_COLUMNS)).alias("t"))
+            .select("item_no", *[F.col(f"t.{c}").alias(c) for c in MERGED_COLUMNS]))
 
-    Both sides are reduced to one row per item (the target's repeated rows count
-    once) and meet in one full outer join on ``item_no``.  ``change`` tells
-    ``updated``, ``inserted`` or ``unchanged``.  Re-running with the same changes
-    gives the same table.
+
+def merge_latest_versions(target: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+    """Merge the latest captured version of each item into a keyed table below ``root`` that starts as ``target``.
+
+    Items with a captured version take its values, the others keep the target's.  Only parts of the
+    table with an item that differs are written again.  Returns the merged table; ``change`` tells
+    ``updated`` (also if the version has the values that the target had), ``inserted`` or ``unchanged``.
     """
-    current = (target.groupBy("item_no").agg(F.max(F.struct(*MERGED_COLUMNS)).alias("t"))
-               .select("item_no", *[F.col(f"t.{c}").alias(f"t_{c}") for c in MERGED_COLUMNS],
-                       F.lit(True).alias("_in_target")))
-    latest = latest_changes(changes).withColumn("_has_version", F.lit(True))
-    merged = current.join(latest, "item_no", "full_outer")
-    has = F.col("_has_version").isNotNull()
-    change = (F.when(has & F.col("_in_target").isNotNull(), F.lit("updated"))
-              .when(has, F.lit("inserted")).otherwise(F.lit("unchanged")))
-    return merged.select("item_no", *[F.when(has, F.col(c)).otherwise(F.col(f"t_{c}")).alias(c)
-                                      for c in MERGED_COLUMNS], change.alias("change"))
+    spark = target.sparkSession
+    create_keyed(one_per_item(target), "item_no", root)
+    merged = merge_keyed(spark, root, latest_changes(changes))
+    change = F.when(F.col("change") == UNCHANGED, UPDATED).otherwise(F.coalesce("change", F.lit(UNCHANGED)))
+    return keyed_rows(spark, root).join(merged, "item_no", "left").withColumn("change", change)
 
 
 def item_change_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the latest version of each changed item into the warehouse item table.
-
-    The merged table is written as a new version and the target name switched to
-    it, so readers never see a half-merged table.
-    """
-    merged = merge_latest_versions(read_table(spark, sf_dir, "target_items"),
-                                   read_table(spark, sf_dir, "item_changes"))
+    """Merge the latest version of each changed item into the warehouse item table, which the catalog names ``item_merged``."""
     root = run_folder(spark, "item_change_upsert")
-    path = stage_version(merged, root, "1")
-    publish_version(spark, "item_merged", path)
-    return spark.read.parquet(path)
+    merged = merge_latest_versions(read_table(spark, sf_dir, "target_items"), read_table(spark, sf_dir, "item_changes"), root)
+    publish_keyed(spark, root, "item_merged")
+    return merged
 
 
 # Reference SQL (DuckDB) of the upsert; the tests compare the job with it.
