@@ -238,16 +238,45 @@ def ledger_vs_landing_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating what
 # the reports return; the tests compare each report with it.
 
+def run_spans(ledger: DataFrame) -> DataFrame:
+    """When each run was ``opened`` and ``closed`` (null if never), with its job and unit; closings alone are no runs."""
+    opening = F.min(F.when(F.col("seq") == 0, F.struct("logged_at", "job_name", "source_schema")))
+    return (ledger.groupBy("run_id").agg(opening.alias("first"), F.max(F.when(F.col("seq") == 1, F.col("logged_at"))).alias("closed"))
+            .where("first is not null").select("first.job_name", "first.source_schema", "run_id", F.col("first.logged_at").alias("opened"), "closed"))
+
+
+def open_runs(ledger: DataFrame) -> DataFrame:
+    """How many runs are open from each time at which one opens or closes, and how many of them never close.
+
+    Openings and closings are swept in order.  Running sums are taken within each day, on top of the
+    balance of the days before it, so that no task orders all events.
+    """
+    runs = run_spans(ledger).where("closed is null or closed > opened")
+    never = F.when(F.isnull("closed"), 1).otherwise(0)
+    events = (runs.select(F.col("opened").alias("changed_at"), F.lit(1).alias("opened"), F.lit(0).alias("closed"), never.alias("never"))
+              .union(runs.where("closed is not null").select("closed", F.lit(0), F.lit(1), F.lit(0))))
+    times = events.groupBy("changed_at").agg(*(F.sum(c).alias(c) for c in ("opened", "closed", "never"))).withColumn("day", F.to_date("changed_at"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row for each day
+    days = (times.groupBy("day").agg(F.sum(F.col("opened") - F.col("closed")).alias("balance"), F.sum("never").alias("never_balance"))
+            .select("day", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("balance", "never_balance"))))
+    within = Window.partitionBy("day").orderBy("changed_at")
+    return times.join(days, "day").select(
+        "changed_at", "opened", "closed", (F.col("balance") + F.sum(F.col("opened") - F.col("closed")).over(within)).alias("open_runs"),
+        (F.col("never_balance") + F.sum("never").over(within)).alias("never_closed"))
+
+
+def open_runs_over_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of load runs open at any time, over all jobs and units."""
+    return open_runs(_ledger(spark, sf_dir))
+
+
 def ledger_run_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of runs of one job and business unit that were open at the same time.
 
     Closed runs meet on the days they share, so runs far apart are never compared; runs that never
     closed overlap with everything after them and are joined on their job.
     """
-    opening = F.min(F.when(F.col("seq") == 0, F.struct("logged_at", "job_name", "source_schema")))
-    runs = (_ledger(spark, sf_dir).groupBy("run_id")
-            .agg(opening.alias("first"), F.max(F.when(F.col("seq") == 1, F.col("logged_at"))).alias("closed"))
-            .where("first is not null").select("first.job_name", "first.source_schema", "run_id", F.col("first.logged_at").alias("opened"), "closed"))
+    runs = run_spans(_ledger(spark, sf_dir))
     sides = lambda df: (df.select("job_name", "source_schema", *(c for c in df.columns if c == "day"),
                                   *(F.col(c).alias(f"{side}_{c}") for c in ("run_id", "opened", "closed"))) for side in ("a", "b"))
     earlier = (F.col("a_opened") < F.col("b_opened")) | ((F.col("a_opened") == F.col("b_opened")) & (F.col("a_run_id") < F.col("b_run_id")))
@@ -277,6 +306,17 @@ def landing_retention_candidates(spark: SparkSession, sf_dir: str, keep_runs: in
     return folders.join(limits, table).where("run_stamp < oldest").select(*table, "run_stamp", "files", "bytes")
 
 
+OPEN_RUNS_SQL = """
+WITH runs AS (SELECT run_id, min(logged_at) FILTER (seq = 0) AS opened_at, max(logged_at) FILTER (seq = 1) AS closed_at
+              FROM load_ledger GROUP BY run_id),
+valid AS (SELECT * FROM runs WHERE opened_at IS NOT NULL AND (closed_at IS NULL OR closed_at > opened_at)),
+times AS (SELECT opened_at AS changed_at FROM valid UNION SELECT closed_at FROM valid WHERE closed_at IS NOT NULL)
+SELECT changed_at, count(*) FILTER (opened_at = changed_at) AS opened, count(*) FILTER (closed_at = changed_at) AS closed,
+       count(*) FILTER (opened_at <= changed_at AND (closed_at IS NULL OR closed_at > changed_at)) AS open_runs,
+       count(*) FILTER (opened_at <= changed_at AND closed_at IS NULL) AS never_closed
+FROM times, valid GROUP BY changed_at
+"""
+
 CURRENT_RUNS_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM load_ledger),
 ranked AS (

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import load_rule
-from landfall.operators.reconcile import item_differences, reconcile_counts, row_diff_status
+from landfall.operators.checksums import differing_ranges, key_range
+from landfall.operators.reconcile import item_differences, reconcile_counts, row_diff_status, stored_form
 from landfall.tables import item_columns, read_table
 
 SAMPLE_SIZE = 10_000
@@ -28,6 +29,21 @@ def source_target_row_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     return row_diff_status(diffs, columns)
 
 
+def differing_rows(source: DataFrame, target: DataFrame, specs: list) -> DataFrame:
+    """The items that ``row_diff_status`` doesn't call the same, with whole rows compared only where checksums differ."""
+    types, by_name = {f.name: f.dataType for f in source.schema.fields}, {s.target_column: s for s in specs}
+    names = [s.target_column for s in sorted(specs, key=lambda s: s.position)]
+    stored = source.select(*(F.col(c) if c == "item_no" else stored_form(F.col(c), types[c], by_name[c]).alias(c) for c in names))
+    ranges, bits = differing_ranges(stored, target.select(*names), "item_no")
+    source, target = (side.withColumn("range", key_range("item_no", bits)).join(ranges, "range", "left_semi").drop("range") for side in (source, target))
+    return row_diff_status(item_differences(source, target, specs), [c for c in names if c != "item_no"]).where("status != 'same'")
+
+
+def source_target_checksum_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Items that are missing, extra or different in the warehouse, found by checksums of key ranges."""
+    return differing_rows(read_table(spark, sf_dir, "item_source"), read_table(spark, sf_dir, "target_items"), item_columns(spark, sf_dir))
+
+
 def source_target_column_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per column, the items present on both sides whose values differ."""
     diffs, columns = _diffs(spark, sf_dir)
