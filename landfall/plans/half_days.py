@@ -7,13 +7,11 @@ at noon: every time before that place is from the morning, every time behind it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.temporal import TWELVE_HOUR, timestamp_text
-from landfall.operators.versions import capture_versions, with_neighbor
+from landfall.operators.versions import with_neighbor
 from landfall.session import stage
-from landfall.tables import read_table
 
 RECOVERED, UNDECIDED, CONTRADICTORY = "recovered", "undecided", "contradictory"
 
@@ -57,9 +55,3 @@ def recover_half_days(versions: DataFrame) -> DataFrame:
     return (found.withColumn("status", status)
             .withColumn("recovered_at", F.when(F.col("status") == RECOVERED, F.concat_ws(" ", "day", time).cast("timestamp_ntz")))
             .select("item_no", "row_version", "modified_12h", "recovered_at", "status"))
-
-
-def half_day_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The times of all captured item versions, recovered from their 12-hour text."""
-    versions = capture_versions(read_table(spark, sf_dir, "item_changes"))
-    return recover_half_days(versions.select("item_no", "row_version", timestamp_text("last_datetime_modified", TWELVE_HOUR).alias("modified_12h")))

@@ -6,8 +6,9 @@ import datetime as dt
 import itertools
 import random
 
-from landfall.plans.half_days import half_day_recovery, recover_half_days
+from landfall.functions.temporal import TWELVE_HOUR, timestamp_text
 from landfall.operators.versions import capture_versions
+from landfall.plans.half_days import recover_half_days
 
 DAY = dt.datetime(2026, 3, 1)
 
@@ -40,10 +41,11 @@ def test_halves_equal_a_trial_of_every_choice(spark):
 
 
 def test_recovered_times_are_those_of_the_source(spark, sf_small):
-    changes = spark.read.parquet(f"{sf_small}/item_changes.parquet")
+    versions = capture_versions(spark.read.parquet(f"{sf_small}/item_changes.parquet"))
     true = {(r.item_no, bytes(r.row_version)): r.last_datetime_modified.replace(microsecond=0)
-            for r in capture_versions(changes).select("item_no", "row_version", "last_datetime_modified").collect()}
-    found = half_day_recovery(spark, sf_small).collect()
+            for r in versions.select("item_no", "row_version", "last_datetime_modified").collect()}
+    text = timestamp_text("last_datetime_modified", TWELVE_HOUR).alias("modified_12h")
+    found = recover_half_days(versions.select("item_no", "row_version", text)).collect()
     assert len(found) == len(true)
     recovered = [r for r in found if r.status == "recovered"]
     right = sum(r.recovered_at == true[r.item_no, bytes(r.row_version)] for r in recovered)
