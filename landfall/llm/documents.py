@@ -30,6 +30,11 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(spread)) < int(spread * most / total))
 
 
+def few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Staged rows to join with: sent to every task if there are no more than ``most``, which spares a shuffle of the other side."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def spare_name(taken: list[str], name: str) -> str:
     """``name``, lengthened until no column has it (column names ignore case)."""
     used = {t.lower() for t in taken}

@@ -6,12 +6,15 @@ Jaccard similarity of their shingle sets, so the share of equal places estimates
 fingerprint keeps the low byte of each place, as hex digits.
 
 ``near_duplicates`` finds the texts that are alike.  Signatures are cut into bands, and texts that
-agree in a whole band are filed together; two texts with a similarity of 0.8 share a file in all
-but three of a million cases.  Within a file the similarity is computed from the shingle sets.
+agree in a whole band are filed together; two texts with a similarity of 0.8 share a file in all but
+three of a thousand cases.  Within a file the similarity is computed from the shingle sets.  Most texts share
+no band with any other.  Which bands are shared is found first, by an exchange of compressed numbers, and
+signatures are computed again where they are needed instead of being stored.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -20,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import Texts, inside, mix, slices, windows
+from landfall.llm.copies import repeated_places
+from landfall.llm.documents import few
 from landfall.operators.graph import connected_components
 from landfall.session import stage
 
 PERMUTATIONS = 256
 SHINGLE = 5
-BAND = 6  # places of a signature in each band
+BAND = 8  # places of a signature in each band
 
 _random = np.random.default_rng(20_240_601)
 _FACTOR = _random.integers(0, 1 << 63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,17 +111,19 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``bands`` (keys) and ``shingles`` (sorted 64-bit hashes, packed) of every row."""
+    """``doc_id``, ``node`` (a digest of the shingle set), ``bands`` (keys) and ``shingles`` (sorted hashes, packed) of every row."""
     rows = docs.select(docs["doc_id"], docs["text"].cast("string").alias("text"))
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, bands array<long>, shingles binary"
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, node string, bands array<long>, shingles binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=500_000):
             values, count = shingles(Texts(batch.column("text")))
             keys = band_keys(_least_hashes(values, count)).view(np.int64)
-            packed = [np.unique(own).tobytes() for own in np.split(values, np.cumsum(count)[:-1])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(list(keys), pa.list_(pa.int64())),
-                                              pa.array(packed, pa.binary())], ["doc_id", "bands", "shingles"])
+            sets = [np.unique(own) for own in np.split(values, np.cumsum(count)[:-1])]
+            nodes = [hashlib.md5(own.tobytes()).hexdigest() for own in sets]
+            packed = [np.unique((own >> np.uint64(32)).astype("<u4")).tobytes() for own in sets]  # half of each hash tells shingles apart
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(nodes), pa.array(list(keys), pa.list_(pa.int64())),
+                                              pa.array(packed, pa.binary())], ["doc_id", "node", "bands", "shingles"])
 
     return rows.mapInArrow(sketch, schema)
 
@@ -141,7 +148,7 @@ def link_sets(sets: DataFrame, similarity: float, tile: int = 200_000) -> DataFr
     ``sets`` holds ``node``, ``bands`` and ``shingles``, each node once.  Of files with the same members
     one is compared.  Files of more than ``tile`` shingles are dealt out as pairs of tiles.
     """
-    filed = sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("size"), F.explode("bands").alias("file"))
+    filed = sets.select("node", (F.octet_length("shingles") / 4).cast("long").alias("size"), F.explode("bands").alias("file"))
     files = (filed.groupBy("file")
              .agg(F.count("node").alias("members"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"),
                   F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
@@ -154,7 +161,7 @@ def link_sets(sets: DataFrame, similarity: float, tile: int = 200_000) -> DataFr
 
     def compare(rows: pa.Table) -> pa.Table:
         nodes = rows.column("node").to_pylist()
-        links = similar_sets([np.frombuffer(v, np.uint64) for v in rows.column("shingles").to_pylist()], similarity)
+        links = similar_sets([np.frombuffer(v, "<u4") for v in rows.column("shingles").to_pylist()], similarity)
         return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.string()),
                          "b": pa.array([nodes[b] for _, b in links], pa.string())})
 
@@ -168,12 +175,25 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     at least this Jaccard similarity.  Null texts count as empty; texts without words are alike.  Rows
     without an id count for none but their own.  Texts with equal sets are compared as one.
     """
-    spark = docs.sparkSession
-    rows = stage(spark, shingle_sets(docs).withColumn("node", F.md5("shingles")), "minhash")
-    sets = stage(spark, rows.groupBy("node").agg(F.min("doc_id").alias("least"), F.any_value("bands").alias("bands"),
-                                                 F.any_value("shingles").alias("shingles")), "minhash-distinct")
-    parts = connected_components(link_sets(sets, similarity))
-    joined = sets.select("node", "least").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spark, total = docs.sparkSession, docs.count()
+    made = shingle_sets(docs)
+    wide = 256 * (PERMUTATIONS // BAND) * max(1, total)
+    place = F.pmod("band", F.lit(wide)).alias("place")
+    shared = stage(spark, repeated_places(made.select(F.explode("bands").alias("band")).select(place), -(-wide // max(32, total // 60_000))), "shared-bands")
+    filed = stage(spark, made.select("doc_id", "node", F.explode("bands").alias("band")).withColumn("place", place)
+                  .join(few(shared.select("place")), "place").select("doc_id", "node", "band"), "filed")
+
+    members = filed.select("doc_id", "node").distinct()
+    nodes = stage(spark, members.groupBy("node").agg(F.min("doc_id").alias("least")), "minhash-nodes")
+    entries = filed.select("node", "band").distinct()
+    mixed = entries.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1").select("band")
+    compared = stage(spark, entries.join(mixed, "band").groupBy("node").agg(F.collect_list("band").alias("bands"))
+                     .join(nodes, "node").select("node", "bands", F.col("least").alias("doc_id")), "minhash-compared")
+    chosen = shingle_sets(docs.join(few(compared.select("doc_id")), "doc_id", "left_semi")).select("node", "shingles")
+    sets = stage(spark, chosen.join(few(compared.select("node", "bands"), 100_000), "node"), "minhash-sets")
+
+    parts = connected_components(link_sets(sets, similarity).where("a != b"))
+    joined = stage(spark, nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")), "minhash-components")
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (rows.select("doc_id", "node").join(joined.select("node", "component"), "node").join(least, "component")
-            .select("doc_id", "component_id"))
+    found = members.join(joined.select("node", "component"), "node").join(least, "component").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return docs.select("doc_id").join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
