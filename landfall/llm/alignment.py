@@ -17,10 +17,12 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ from landfall.llm.arrays import slices
 from landfall.llm.documents import documents
 from landfall.session import stage
 
+#: How byte-level BPE splits a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 def nearest_common(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """For each interval, the place nearest its middle, from ``low`` and below ``high``, whose value in ``a`` is also in ``b``; else -1."""
     middle, found = (low + high - 1) // 2, np.full(len(low), -1)
@@ -79,36 +84,53 @@ class TokenBytes:
 
 
 class Aligner:
-    """Two tokenizers, read from the JSON text of the one and the model of the other."""
+    """Two tokenizers, read from the JSON text of the one and the model of the other.
+
+    ``tiktoken`` gives the same ids as ``tokenizers`` in a fifth of the time if ids follow the order of merges.
+    It refuses very long runs of white space, which go to ``tokenizers``.
+    """
 
     def __init__(self, definition: str, model: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
+        self.library = Tokenizer.from_str(definition)
+        self.library.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        vocabulary = json.loads(definition)["model"]["vocab"]
+        read = json.loads(definition)
+        special = {t["content"] for t in read["added_tokens"]}
+        vocabulary = {t: k for t, k in read["model"]["vocab"].items() if t not in special}
         entries = [b""] * (max(vocabulary.values()) + 1)
         for token, k in vocabulary.items():
-            entries[k] = bytes(byte.get(c, 63) for c in token)
+            entries[k] = bytes(byte[c] for c in token)
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in read["model"]["merges"]]
+        self.a = None
+        if merged == sorted(merged) and read["pre_tokenizer"]["type"] == "ByteLevel":
+            self.a = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks={t: k for k, t in enumerate(entries) if t}, special_tokens={})
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.bytes_a = TokenBytes(entries)
         self.bytes_b = TokenBytes([bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)])
 
+    def encode_a(self, text: str) -> list[int]:
+        try:
+            if self.a:
+                return self.a.encode_ordinary(text)
+        except ValueError:
+            pass
+        return self.library.encode(text, add_special_tokens=False).ids
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids by both tokenizers, the number of each per text, and which texts both give back byte by byte.
 
         A text that one of them changes has no tokens, nor has an empty one.
         """
         spaced = [" " + t for t in texts]
-        found = ([e.ids for e in self.a.encode_batch(spaced, add_special_tokens=False)], self.b.encode(texts, num_threads=1))
+        found = ([self.encode_a(t) for t in spaced], self.b.encode(texts, num_threads=1))
         size = np.array([len(t.encode()) for t in spaced], np.int64)
         data = np.frombuffer("".join(spaced).encode(), np.uint8)
         good = np.array([t != "" for t in texts], bool)
         ids, counts = [], []
         for own, table in zip(found, (self.bytes_a, self.bytes_b)):
-            flat = np.fromiter((k for text in own for k in text), np.int64, sum(map(len, own)))
+            flat = np.fromiter(chain.from_iterable(own), np.int64, sum(map(len, own)))
             count = np.array([len(text) for text in own], np.int64)
             owner = np.repeat(np.arange(len(texts)), count)
             good &= np.bincount(owner, table.size[flat], len(texts)).astype(np.int64) == size
@@ -122,14 +144,20 @@ class Aligner:
         return *(flat[np.repeat(good, count)] for flat, count in zip(ids, counts)), *(np.where(good, c, 0) for c in counts), good
 
 
-def _written(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def _decimals(limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers below ``limit``, padded, and how many each has."""
+    numbers = [str(k).encode() for k in range(limit)]
+    width = len(numbers[-1]) + 1
+    return np.frombuffer(b"".join(n.ljust(width) for n in numbers), np.uint8).reshape(-1, width), np.array([len(n) for n in numbers])
+
+
+def _written(ids: np.ndarray, ends: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The decimal ids as bytes, each followed by its byte in ``ends``, and where each one stops."""
-    digits = np.maximum(1, 1 + np.floor(np.log10(np.maximum(ids, 1) + 0.5)).astype(np.int64))
-    width = int(digits.max(initial=1)) + 1
-    places = digits[:, None] - 1 - np.arange(width)
-    table = (48 + ids[:, None] // 10 ** np.maximum(places, 0) % 10).astype(np.uint8)
-    table[places == -1] = ends
-    return table[places >= -1], np.cumsum(digits + 1)
+    digits, size = _decimals(limit)
+    table, size = digits[ids], size[ids]
+    table[np.arange(len(ids)), size] = ends
+    return table[np.arange(table.shape[1]) <= size[:, None]], np.cumsum(size + 1)
 
 
 def align_batch(aligner: Aligner, texts: list[str]) -> tuple[dict[str, np.ndarray | list[str]], np.ndarray, np.ndarray]:
@@ -149,7 +177,7 @@ def align_batch(aligner: Aligner, texts: list[str]) -> tuple[dict[str, np.ndarra
         ids[np.arange(len(b)) + np.repeat(cut_a + 1, size_b)] = b
         ends[cut_a + cut_b + 1 - size_b] = ord("|")
         ends[cut_a + cut_b + 1] = ord(";")
-        written, stop = _written(ids, ends)
+        written, stop = _written(ids, ends, max(len(aligner.bytes_a.size), len(aligner.bytes_b.size)))
         stop = np.append(0, stop[np.cumsum((n_a + n_b)[good]) - 1])
         for k, first, after in zip(np.flatnonzero(good).tolist(), stop, stop[1:]):
             digest[k] = hashlib.sha256(written[first:after - 1]).hexdigest()

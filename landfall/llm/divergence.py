@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import Texts, hash_spans, slices
-from landfall.llm.documents import documents
+from landfall.llm.documents import documents, few
 from landfall.session import stage
 
 #: Bytes that part terms: all of ASCII but the letters.
 BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_CELLS = 1 << 22  # numbers held at once when sources are compared
+_CELLS = 1 << 22  # most numbers held at once when sources are compared
+_BLOCK = 4096  # terms compared by one task, if there are no more sources than that
 
 
 def _terms(texts: Texts) -> pa.DictionaryArray:
@@ -102,9 +103,9 @@ def common_terms(counts: DataFrame, least_docs: int) -> DataFrame:
     """
     spark, enough = counts.sparkSession, F.sum("docs") >= least_docs
     often = stage(spark, counts.groupBy("lang", "digest").agg(enough.alias("often")).where("often").drop("often"), "terms-often")
-    spelled = stage(spark, counts.join(often, ["lang", "digest"]).groupBy("lang", "digest")
+    spelled = stage(spark, counts.join(few(often), ["lang", "digest"]).groupBy("lang", "digest")
                     .agg(F.min("term").alias("term"), F.max("term").alias("last")), "terms-spelled")
-    shared = (counts.join(spelled.where("term < last").select("lang", "digest"), ["lang", "digest"])
+    shared = (counts.join(few(spelled.where("term < last").select("lang", "digest")), ["lang", "digest"])
               .groupBy("lang", "digest", "term").agg(enough.alias("often")).where("often"))
     return (spelled.where("term = last").select("lang", "digest", "term", F.lit(False).alias("shared"))
             .union(shared.select("lang", "digest", "term", F.lit(True))))
@@ -122,7 +123,8 @@ def source_distances(groups: DataFrame, counts: DataFrame) -> DataFrame:
     term occurs.  A language is cut into blocks of terms, and its sources into tiles, so that a task holds a bounded table.
     """
     size = groups.groupBy("lang").agg(F.count("*").alias("sources"), F.first("terms").alias("terms"))
-    cells = size.select("lang", F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / _CELLS)).alias("blocks"),
+    block = F.greatest(F.lit(1), F.least(_CELLS / F.col("sources"), F.greatest("sources", F.lit(_BLOCK))))
+    cells = size.select("lang", F.greatest(F.lit(1), F.ceil(F.col("terms") / block)).alias("blocks"),
                         F.greatest(F.lit(1), F.ceil(F.col("sources") * F.col("sources") / _CELLS)).alias("tiles"))
     upto = lambda c: F.explode(F.sequence(F.lit(0).cast("long"), F.col(c) - 1))
     every = cells.select("*", upto("blocks").alias("block")).select("*", upto("tiles").alias("tile"))
@@ -166,8 +168,8 @@ def compare_sources(docs: DataFrame, least_docs: int = 30, most_terms: int = 50,
     rows = docs.select(*(F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts = stage(spark, term_counts(rows, digest_bits), "terms")
     common = stage(spark, common_terms(counts, least_docs).withColumn("number", F.monotonically_increasing_id()), "terms-common")
-    plain = counts.drop("term").join(common.where("not shared").select("lang", "digest", "number"), ["lang", "digest"])
-    split = counts.join(common.where("shared").select("lang", "digest", "term", "number"), ["lang", "digest", "term"])
+    plain = counts.drop("term").join(few(common.where("not shared").select("lang", "digest", "number")), ["lang", "digest"])
+    split = counts.join(few(common.where("shared").select("lang", "digest", "term", "number")), ["lang", "digest", "term"])
     used = stage(spark, plain.select("lang", "source", "number", "n").union(split.select("lang", "source", "number", "n"))
                  .groupBy("lang", "source", "number").agg(F.sum("n").alias("n")), "terms-used")
 
