@@ -71,16 +71,28 @@ class TermCounts:
         joined = np.frombuffer(b"".join(spelling) + bytes(8), np.uint8)
         digest = (hash_spans(joined, np.cumsum(size) - size, size) >> self.shift).view(np.int64)
         spelled = pa.array(spelling, pa.binary()).cast(pa.string())
-        for a in range(0, len(keys), 100_000):
-            group, term = keys[a:a + 100_000] >> 32, keys[a:a + 100_000] & 0xFFFFFFFF
-            own = [pa.DictionaryArray.from_arrays(group.astype(np.int32), pa.array([g[k] for g in groups], pa.string())).cast(pa.string()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(digest[term]), spelled.take(pa.array(term)), pa.array(count[a:a + 100_000]), pa.array(docs[a:a + 100_000])],
-                                             ["lang", "source", "digest", "term", "n", "docs"])
+        langs = {lang: k for k, lang in enumerate(dict.fromkeys(lang for lang, _ in groups))}
+        names, sources = pa.array(list(langs), pa.string()), pa.array([source for _, source in groups], pa.string())
+
+        group, term = keys >> 32, keys & 0xFFFFFFFF
+        entry = np.array([langs[lang] for lang, _ in groups], np.int64)[group] << 32 | term if groups else keys
+        order = np.argsort(entry, kind="stable")
+        group, count, docs, entry = group[order], count[order], docs[order], entry[order]
+        first = np.flatnonzero(np.diff(entry, prepend=-1))
+        stops = np.append(first, len(entry))
+        for a in range(0, len(first), 100_000):
+            own = stops[a:a + 100_001]
+            part, at = slice(own[0], own[-1]), entry[own[:-1]]
+            offsets = pa.array((own - own[0]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [names.take(pa.array(at >> 32)), pa.array(digest[at & 0xFFFFFFFF]), spelled.take(pa.array(at & 0xFFFFFFFF)),
+                 pa.array(np.add.reduceat(docs[part], own[:-1] - own[0])), pa.ListArray.from_arrays(offsets, sources.take(pa.array(group[part]))),
+                 pa.ListArray.from_arrays(offsets, pa.array(count[part]))], ["lang", "digest", "term", "docs", "sources", "counts"])
         self.groups, self.terms, self.held = {}, {}, []
 
 
 def term_counts(rows: DataFrame, digest_bits: int = 64, most_held: int = 3_000_000) -> DataFrame:
-    """``lang``, ``source``, ``digest``, ``term``, ``n`` and ``docs``, counted within each task.
+    """``lang``, ``digest``, ``term``, ``docs``, and its ``counts`` in each of ``sources``, counted within each task.
 
     ``rows`` has ``lang``, ``source`` and ``text``, none of them null.
     """
@@ -93,7 +105,7 @@ def term_counts(rows: DataFrame, digest_bits: int = 64, most_held: int = 3_000_0
                 yield from counts.flush()
         yield from counts.flush()
 
-    return rows.mapInArrow(count, "lang string, source string, digest long, term string, n long, docs long")
+    return rows.mapInArrow(count, "lang string, digest long, term string, docs long, sources array<string>, counts array<long>")
 
 
 def common_terms(counts: DataFrame, least_docs: int) -> DataFrame:
@@ -168,10 +180,11 @@ def compare_sources(docs: DataFrame, least_docs: int = 30, most_terms: int = 50,
     rows = docs.select(*(F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts = stage(spark, term_counts(rows, digest_bits), "terms")
     common = stage(spark, common_terms(counts, least_docs).withColumn("number", F.monotonically_increasing_id()), "terms-common")
-    plain = counts.drop("term").join(few(common.where("not shared").select("lang", "digest", "number")), ["lang", "digest"])
-    split = counts.join(few(common.where("shared").select("lang", "digest", "term", "number")), ["lang", "digest", "term"])
-    used = stage(spark, plain.select("lang", "source", "number", "n").union(split.select("lang", "source", "number", "n"))
-                 .groupBy("lang", "source", "number").agg(F.sum("n").alias("n")), "terms-used")
+    kept = ["lang", "number", "sources", "counts"]
+    plain = counts.drop("term").join(few(common.where("not shared").select("lang", "digest", "number")), ["lang", "digest"]).select(kept)
+    split = counts.join(few(common.where("shared").select("lang", "digest", "term", "number")), ["lang", "digest", "term"]).select(kept)
+    each = plain.union(split).select("lang", "number", F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("n"))))
+    used = stage(spark, each.groupBy("lang", "source", "number").agg(F.sum("n").alias("n")), "terms-used")
 
     terms = common.groupBy("lang").agg(F.count("*").alias("terms"))
     groups = stage(spark, rows.select("lang", "source").distinct()
