@@ -66,7 +66,8 @@ def common_cuts(a: np.ndarray, b: np.ndarray, last: np.ndarray) -> np.ndarray:
         cut = nearest_common(a, b, low, high)
         low, high, cut = low[cut >= 0], high[cut >= 0], cut[cut >= 0]
         cuts.append(cut)
-        low, high = np.append(low, cut + 1), np.append(cut, high)
+        # Both halves of an interval stay side by side, so that look-ups go through the ends in order.
+        low, high = np.stack([low, cut + 1], 1).ravel(), np.stack([cut, high], 1).ravel()
     return np.sort(np.concatenate(cuts))
 
 
