@@ -7,9 +7,9 @@ fingerprint keeps the low byte of each place, as hex digits.
 
 ``near_duplicates`` finds the texts that are alike.  Signatures are cut into bands, and texts that
 agree in a whole band are filed together; two texts with a similarity of 0.8 share a file in all but
-three of a thousand cases.  Within a file the similarity is computed from the shingle sets.  Most texts share
-no band with any other.  Which bands are shared is found first, by an exchange of compressed numbers, and
-signatures are computed again where they are needed instead of being stored.
+one of seventy cases, and with 0.9 in all but one of a hundred thousand.  Within a file the similarity is computed from the shingle sets.  Most texts share
+no band with any other.  Which bands are shared is found first, by an exchange of compressed numbers, so
+that only the texts behind them are compared.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from landfall.session import stage
 
 PERMUTATIONS = 256
 SHINGLE = 5
-BAND = 8  # places of a signature in each band
+BAND, BANDS = 7, 18  # places of a signature in each band, and how many bands texts are filed by
 
 _random = np.random.default_rng(20_240_601)
 _FACTOR = _random.integers(0, 1 << 63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,13 +58,13 @@ def signatures(column: pa.Array) -> np.ndarray:
     return _least_hashes(*shingles(Texts(column)))
 
 
-def _least_hashes(values: np.ndarray, count: np.ndarray) -> np.ndarray:
-    result = np.full((len(count), PERMUTATIONS), 0xFFFFFFFF, np.uint32)
+def _least_hashes(values: np.ndarray, count: np.ndarray, places: int = PERMUTATIONS) -> np.ndarray:
+    result = np.full((len(count), places), 0xFFFFFFFF, np.uint32)
     filled = np.flatnonzero(count)
     if not len(filled):
         return result
     begin = np.cumsum(count[filled]) - count[filled]
-    for k in range(PERMUTATIONS):
+    for k in range(places):
         result[filled, k] = np.minimum.reduceat((values * _FACTOR[k] + _SHIFT[k]) >> np.uint64(32), begin)
     return result
 
@@ -101,10 +101,9 @@ def fingerprint_texts(rows: DataFrame, names: Mapping[str, str], compare: Mappin
 
 
 def band_keys(found: np.ndarray) -> np.ndarray:
-    """A 64-bit key for every whole band of each signature; bands in different places never share one."""
-    bands = PERMUTATIONS // BAND
-    places = found[:, :bands * BAND].astype(np.uint64).reshape(len(found), bands, BAND)
-    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), places.shape[:2])
+    """A 64-bit key for every band of each signature; bands in different places never share one."""
+    places = found[:, :BANDS * BAND].astype(np.uint64).reshape(len(found), BANDS, BAND)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), places.shape[:2])
     for k in range(BAND):
         keys = mix(keys * _FACTOR[0] + places[:, :, k])
     return keys
@@ -113,14 +112,14 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``node`` (a digest of the shingle set), ``bands`` (keys) and ``shingles`` (sorted hashes, packed) of every row."""
     rows = docs.select(docs["doc_id"], docs["text"].cast("string").alias("text"))
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, node string, bands array<long>, shingles binary"
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, node binary, bands array<long>, shingles binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=500_000):
             values, count = shingles(Texts(batch.column("text")))
-            keys = band_keys(_least_hashes(values, count)).view(np.int64)
+            keys = band_keys(_least_hashes(values, count, BANDS * BAND)).view(np.int64)
             sets = [np.unique(own) for own in np.split(values, np.cumsum(count)[:-1])]
-            nodes = [hashlib.md5(own.tobytes()).hexdigest() for own in sets]
+            nodes = [hashlib.md5(own.tobytes()).digest() for own in sets]
             packed = [np.unique((own >> np.uint64(32)).astype("<u4")).tobytes() for own in sets]  # half of each hash tells shingles apart
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(nodes), pa.array(list(keys), pa.list_(pa.int64())),
                                               pa.array(packed, pa.binary())], ["doc_id", "node", "bands", "shingles"])
@@ -168,19 +167,14 @@ def link_sets(sets: DataFrame, similarity: float, tile: int = 200_000) -> DataFr
     return dealt.join(sets.select("node", "shingles"), "node").groupBy("tile").applyInArrow(compare, "a string, b string")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id`` and ``component_id`` of every row.
-
-    ``component_id`` is the least ``doc_id`` reachable over texts whose sets of five-word shingles have
-    at least this Jaccard similarity.  Null texts count as empty; texts without words are alike.  Rows
-    without an id count for none but their own.  Texts with equal sets are compared as one.
-    """
+def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``doc_id`` and ``component_id`` of the rows that may be like another; all others are alone."""
     spark, total = docs.sparkSession, docs.count()
-    made = shingle_sets(docs)
-    wide = 256 * (PERMUTATIONS // BAND) * max(1, total)
+    rows = stage(spark, shingle_sets(docs).drop("shingles"), "minhash").withColumn("node", F.hex("node"))
+    wide = 256 * BANDS * max(1, total)
     place = F.pmod("band", F.lit(wide)).alias("place")
-    shared = stage(spark, repeated_places(made.select(F.explode("bands").alias("band")).select(place), -(-wide // max(32, total // 60_000))), "shared-bands")
-    filed = stage(spark, made.select("doc_id", "node", F.explode("bands").alias("band")).withColumn("place", place)
+    shared = stage(spark, repeated_places(rows.select(F.explode("bands").alias("band")).select(place), -(-wide // max(32, total // 60_000))), "shared-bands")
+    filed = stage(spark, rows.select("doc_id", "node", F.explode("bands").alias("band")).withColumn("place", place)
                   .join(few(shared.select("place")), "place").select("doc_id", "node", "band"), "filed")
 
     members = filed.select("doc_id", "node").distinct()
@@ -189,11 +183,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     mixed = entries.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1").select("band")
     compared = stage(spark, entries.join(mixed, "band").groupBy("node").agg(F.collect_list("band").alias("bands"))
                      .join(nodes, "node").select("node", "bands", F.col("least").alias("doc_id")), "minhash-compared")
-    chosen = shingle_sets(docs.join(few(compared.select("doc_id")), "doc_id", "left_semi")).select("node", "shingles")
+    chosen = shingle_sets(docs.join(few(compared.select("doc_id")), "doc_id", "left_semi")).select(F.hex("node").alias("node"), "shingles")
     sets = stage(spark, chosen.join(few(compared.select("node", "bands"), 100_000), "node"), "minhash-sets")
 
     parts = connected_components(link_sets(sets, similarity).where("a != b"))
     joined = stage(spark, nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")), "minhash-components")
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = members.join(joined.select("node", "component"), "node").join(least, "component").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return docs.select("doc_id").join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return (members.join(joined.select("node", "component"), "node").join(least, "component")
+            .groupBy("doc_id").agg(F.min("component_id").alias("component_id")))
+
+
+def with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the ``component_id`` that ``near_duplicate_groups`` found, or else their own ``doc_id``."""
+    known = stage(rows.sparkSession, groups.where("component_id != doc_id"), "near-duplicates")
+    return rows.join(few(known), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``doc_id`` and ``component_id`` of every row.
+
+    ``component_id`` is the least ``doc_id`` reachable over texts whose sets of five-word shingles have
+    at least this Jaccard similarity.  Null texts count as empty; texts without words are alike.  Rows
+    without an id count for none but their own.  Texts with equal sets are compared as one.
+    """
+    return with_components(docs.select("doc_id"), near_duplicate_groups(docs, similarity))
