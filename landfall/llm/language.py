@@ -5,8 +5,8 @@ back to character n-grams: each of its letters takes the longest known n-gram th
 there, from ``LONGEST`` letters down to one, and the word adds the mean over its letters.
 Words are runs of Unicode letters in lower case.
 
-The tables hold a fixed number of the most frequent words and n-grams, so the model has the
-same size for any corpus and tasks can carry it.
+The model knows every language, word and n-gram of a bounded sample of texts, so tasks can carry
+it however large the corpus is.  Most words belong to few languages; only those are stored.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from landfall.llm.documents import documents, fold, spare_name
 from landfall.session import stage
 
 LONGEST = 4
+STEP = 1 << 21
 UNDETERMINED = "und"
 
 
@@ -69,31 +70,69 @@ class Letters:
 
 
 @dataclass
-class LanguageModel:
-    """``keys[n]``: sorted hashes of the known n-grams, or of the known words for 0;
-    ``logs[n]``: their log frequency in each of ``languages``."""
+class Frequencies:
+    """Log frequencies of hashed words, or of n-grams of one length, in each language.
 
-    languages: list[str]
-    keys: list[np.ndarray]
-    logs: list[np.ndarray]
+    ``keys`` are sorted.  Those of ``keys[i]`` are ``rest`` for all languages, and ``more`` on top for the
+    languages in which it occurs: the entries ``first[i]`` to ``first[i + 1]`` of ``lang`` and ``more``.
+    """
 
-    def _find(self, n: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.keys[n]):
+    keys: np.ndarray
+    first: np.ndarray
+    lang: np.ndarray
+    more: np.ndarray
+    rest: np.ndarray
+
+    @classmethod
+    def of_counts(cls, hashes: np.ndarray, lang: np.ndarray, count: np.ndarray, languages: int) -> Frequencies:
+        """From one row per hash and language; half an occurrence is added to each."""
+        order = np.lexsort((lang, hashes))
+        keys, first = np.unique(hashes[order], return_index=True)
+        total = np.bincount(lang, count, languages)
+        return cls(keys, np.append(first, len(hashes)), lang[order], np.log(2.0 * count[order] + 1),
+                   np.log(0.5 / (total + 0.5 * len(keys) + 1)))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of each hash among the keys, and whether it is there."""
+        if not len(self.keys):
             return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.keys[n], hashes), len(self.keys[n]) - 1)
-        return at, self.keys[n][at] == hashes
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return at, self.keys[at] == hashes
+
+    def add_to(self, scores: np.ndarray, owner: np.ndarray, at: np.ndarray, weight: np.ndarray) -> None:
+        """Add the log frequencies of the keys ``at``, times ``weight``, to the rows ``owner`` of ``scores``."""
+        scores += np.outer(np.bincount(owner, weight, len(scores)), self.rest)
+        size = self.first[at + 1] - self.first[at]
+        ends = np.cumsum(size)
+        begin = 0
+        while begin < len(at):  # so many entries at a time that memory stays bounded
+            end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + STEP, "right")))
+            part, spread = at[begin:end], size[begin:end]
+            entry = np.repeat(self.first[part] - np.cumsum(spread) + spread, spread) + np.arange(spread.sum())
+            cell = np.repeat(owner[begin:end], spread) * scores.shape[1] + self.lang[entry]
+            scores += np.bincount(cell, self.more[entry] * np.repeat(weight[begin:end], spread), scores.size).reshape(scores.shape)
+            begin = end
+
 
-    def word_scores(self, letters: Letters) -> np.ndarray:
-        at, known = self._find(0, letters.word_hashes())
-        scores = np.zeros((len(at), len(self.languages)), np.float32)
-        scores[known] = self.logs[0][at[known]]
+@dataclass
+class LanguageModel:
+    """``tables[n]``: frequencies of the n-grams, or of whole words for 0, in ``languages``."""
+
+    languages: list[str]
+    tables: list[Frequencies]
+
+    def scores(self, letters: Letters) -> np.ndarray:
+        """The log likelihood of each text of a batch in each language."""
+        scores = np.zeros((len(letters.words), len(self.languages)))
+        text = np.repeat(np.arange(len(letters.words)), letters.words)
+        at, known = self.tables[0].find(letters.word_hashes())
+        self.tables[0].add_to(scores, text[known], at[known], np.ones(known.sum()))
         unknown = np.flatnonzero(~known)
         position, owner = letters.positions(unknown)
-        size = np.maximum(np.bincount(owner, minlength=len(unknown)), 1)
+        weight = 1 / np.maximum(letters.end[unknown] - letters.start[unknown], 1)
         for n in range(LONGEST, 0, -1):
-            gram, found = self._find(n, letters.grams(position, n))
-            for k in range(len(self.languages)):
-                scores[unknown, k] += np.bincount(owner[found], self.logs[n][gram[found], k], len(unknown)) / size
+            at, found = self.tables[n].find(letters.grams(position, n))
+            self.tables[n].add_to(scores, text[unknown][owner[found]], at[found], weight[owner[found]])
             position, owner = position[~found], owner[~found]
         return scores
 
@@ -102,8 +141,7 @@ class LanguageModel:
         letters = Letters(column)
         if not self.languages:
             return np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
-        owner = np.repeat(np.arange(len(column)), letters.words)
-        total = np.column_stack([np.bincount(owner, s, len(column)) for s in self.word_scores(letters).T])
+        total = self.scores(letters)
         chance = np.exp(total - total.max(1, keepdims=True))
         best = chance.argmax(1)
         blank = letters.words == 0
@@ -118,15 +156,16 @@ def _count(docs: DataFrame, languages: list[str]) -> DataFrame:
         number = {name: k for k, name in enumerate(languages)}
         for batch in slices(batches):
             letters = Letters(batch.column("text"))
-            spoken = np.repeat([number[x] for x in batch.column("lang").to_pylist()], letters.words)
+            spoken = np.repeat(np.array([number[x] for x in batch.column("lang").to_pylist()], np.int64), letters.words)
             position, owner = letters.positions(np.arange(len(letters.start)))
             for n in range(LONGEST + 1):
                 hashes, lang = ((letters.grams(position, n), spoken[owner]) if n else (letters.word_hashes(), spoken))
-                for k in range(len(languages)):
-                    keys, counts = np.unique(hashes[lang == k], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)),
-                         pa.array(np.full(len(keys), k, np.int32)), pa.array(counts)], ["n", "hash", "lang", "count"])
+                order = np.lexsort((hashes, lang))
+                hashes, lang = hashes[order], lang[order].astype(np.int32)
+                fresh = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (lang[1:] != lang[:-1]))[:len(hashes)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(fresh), n, np.int32)), pa.array(hashes[fresh].view(np.int64)),
+                     pa.array(lang[fresh]), pa.array(np.diff(fresh, append=len(hashes)))], ["n", "hash", "lang", "count"])
 
     return (docs.mapInArrow(count, "n int, hash long, lang int, count long")
             .groupBy("n", "hash", "lang").agg(F.sum("count").alias("count")))
@@ -142,36 +181,29 @@ def even_share(counts: list[int], most: int) -> float:
     return max(counts, default=0)
 
 
-def learn_languages(docs: DataFrame, most_texts: int = 4_000, most_languages: int = 200,
-                    most_entries: int = 50_000) -> LanguageModel:
+def learn_languages(docs: DataFrame, most_texts: int = 4_000, least_texts: int = 20) -> LanguageModel:
     """Fit the model on ``docs`` (doc_id, text, lang); rows with a null are skipped.
 
-    About ``most_texts`` texts are used at the most, chosen by a hash of their id and shared evenly among
-    the languages, so that rare ones keep theirs in a corpus of any size.  The model keeps the
-    ``most_languages`` most frequent languages and, of words and of each n-gram length, the
-    ``most_entries`` most frequent ones.
+    About ``most_texts`` texts are used, chosen by a hash of their id and shared evenly among the
+    languages, so that rare ones keep theirs in a corpus of any size.  Each language gives about
+    ``least_texts`` or all it has, also where many languages exceed ``most_texts`` by that.
     """
     labelled = docs.where("doc_id is not null and text is not null and lang is not null").select(
         "doc_id", docs["text"].cast("string").alias("text"), docs["lang"].cast("string").alias("lang"))
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
-    languages = sorted(row["lang"] for row in common)
-    share, spread = even_share([row["count"] for row in common], most_texts), 1 << 30
-    limits = docs.sparkSession.createDataFrame([(row["lang"], int(spread * min(1, share / row["count"]))) for row in common],
+    spoken = labelled.groupBy("lang").count().orderBy("lang").collect()
+    languages = [row["lang"] for row in spoken]
+    share, spread = max(least_texts, even_share([row["count"] for row in spoken], most_texts)), 1 << 30
+    limits = docs.sparkSession.createDataFrame([(row["lang"], int(spread * min(1, share / row["count"]))) for row in spoken],
                                                "lang string, limit long")
     sample = (labelled.join(F.broadcast(limits), "lang")
               .where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(spread)) < F.col("limit")).drop("limit"))
     counts = stage(docs.sparkSession, _count(sample, languages), "language-counts")
-    keys, logs = [], []
+    tables = []
     for n in range(LONGEST + 1):
-        own = counts.where(F.col("n") == n)
-        top = own.groupBy("hash").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "hash").limit(most_entries)
-        rows = own.join(top, "hash").select("hash", "lang", "count").toArrow()
-        hashes, at = np.unique(rows["hash"].to_numpy().view(np.uint64), return_inverse=True)
-        table = np.zeros((len(hashes), len(languages)))
-        table[at, rows["lang"].to_numpy()] = rows["count"].to_numpy()
-        keys.append(hashes)
-        logs.append(np.log((table + 0.5) / (table.sum(0) + 0.5 * len(hashes) + 1)).astype(np.float32))
-    return LanguageModel(languages, keys, logs)
+        rows = counts.where(F.col("n") == n).select("hash", "lang", "count").toArrow()
+        tables.append(Frequencies.of_counts(rows["hash"].to_numpy().view(np.uint64), rows["lang"].to_numpy(),
+                                            rows["count"].to_numpy(), len(languages)))
+    return LanguageModel(languages, tables)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
