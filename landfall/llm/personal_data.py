@@ -48,6 +48,36 @@ UNRELATED = "version|chapter|section|figure|table|isbn|page|part"
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
 PAGE = 4096
+BLOCK = 256
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def running(items: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The numbers that ``step`` makes of the one before, at first 0, and each of ``items``.
+
+    Appending to an array copies it.  So the numbers are gathered in blocks and joined once, and the
+    time grows with the number of items and not with its square.
+    """
+    def block(done: Column, number: Column) -> Column:
+        last = F.slice(F.element_at(done, -1), -1, 1)
+        return F.aggregate(F.slice(items, number * BLOCK + 1, F.lit(BLOCK)), last,
+                           lambda ends, item: F.concat(ends, F.array(step(F.element_at(ends, -1), item))))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+    blocks = F.aggregate(numbers, F.array(F.array(F.lit(0))), lambda done, number: F.concat(done, F.array(block(done, number))))
+    return F.when(F.size(items) > 0, F.flatten(F.transform(blocks, lambda part: F.slice(part, F.lit(2), F.lit(BLOCK))))).otherwise(
+        F.array().cast("array<int>"))
+
+
+def count_first(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """How many of the first ``items`` satisfy ``holds``, which no item does after one that does not: a binary search."""
+    steps = F.array(*(F.lit(1 << k) for k in range(30, -1, -1)))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        (step <= F.size(items) - n) & holds(F.get(items, n + step - 1)), n + step).otherwise(n))
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -57,15 +87,14 @@ def located(text: Column, pattern: str) -> Column:
     gaps = F.split(text, pattern, -1)
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def spans(pairs: Column) -> Column:
+        ends = running(pairs, lambda end, pair: end + F.length(pair["gap"]) + F.length(pair["value"]))
+        return F.zip_with(pairs, ends, lambda pair, end: F.struct(
+            (end - F.length(pair["value"])).alias("start"), end.alias("end"), pair["value"].alias("value"),
+            F.right(pair["gap"], F.lit(24)).alias("before")))
 
     pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, walked).otherwise(empty)
+    return F.when(F.size(found) > 0, _let(pairs, spans)).otherwise(empty)
 
 
 def _digits(value: Column) -> Column:
@@ -111,7 +140,14 @@ def with_spans(docs: DataFrame) -> DataFrame:
     found = found.withColumn("_base", F.array_sort(F.concat(*(F.col(f"_{kind}") for kind in BASE))))
     proposed = _typed(located(text, PROPOSED), lambda v: F.when(v.rlike(r"[(\[]at[)\]]"), F.lit(0)).when(
         v.rlike("^[0-9(]+[^0-9A-Za-z]"), F.lit(3)).otherwise(F.lit(4)))
-    fresh = F.filter(proposed, lambda p: ~F.exists("_base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"]) & (b["kind"] == p["kind"])))
+
+    def meets(span: Column, others: Column) -> Column:
+        """Whether ``span`` overlaps one of ``others``, which are apart from each other and in order."""
+        after = F.get(others, count_first(others, lambda o: o["end"] <= span["start"]))
+        return F.coalesce(after["start"] < span["end"], F.lit(False))
+
+    fresh = F.filter(proposed, lambda p: ~F.when(p["kind"] == 0, meets(p, F.col("_email"))).when(
+        p["kind"] == 3, meets(p, F.col("_phone"))).otherwise(F.lit(False)))
     return found.withColumn("_proposed", fresh).drop(*(f"_{kind}" for kind in BASE))
 
 
@@ -205,13 +241,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span, or chain of overlapping spans, replaced by the name of its kind in brackets.
 
-    The text is taken in pages, so the time grows with its length and not with its square.
+    ``spans`` are in order of their start.  The text is taken in pages, each with its own spans, so the
+    time grows with its length and not with its square.
     """
     names = F.array(*map(F.lit, KINDS))
 
-    def page(value: Column, number: Column) -> Column:
+    def page(value: Column, number: Column, ordered: Column, reach: Column) -> Column:
         first = number * PAGE
-        here = F.filter(spans, lambda s: (s["start"] < first + PAGE) & (s["end"] > first))
+        ended = count_first(reach, lambda end: end <= first)
+        near = F.slice(ordered, ended + 1, count_first(ordered, lambda s: s["start"] < first + PAGE) - ended)
+        here = F.filter(near, lambda s: s["end"] > first)
 
         def step(state: Column, s: Column) -> Column:
             start, end = F.greatest(s["start"] - first, F.lit(0)), F.least(s["end"] - first, F.lit(PAGE))
@@ -223,17 +262,23 @@ def mask(text: Column, spans: Column) -> Column:
                            lambda s: F.concat(s["out"], F.substring(value, s["at"] + 1, F.lit(PAGE))))
 
     pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
-    return F.when(F.size(spans) > 0, F.array_join(F.transform(pages, page), "")).otherwise(text)
+    masked = _let(spans, lambda ordered: _let(running(ordered, lambda end, s: F.greatest(end, s["end"])), lambda reach: F.array_join(
+        F.transform(pages, lambda value, number: page(value, number, ordered, reach)), "")))
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with all personal data in ``text`` masked; null texts stay null, other columns as they are."""
+    """``docs`` with all personal data in ``text`` masked; null texts stay null, other columns as they are.
+
+    The texts are searched once; the spans are written beside them and serve both the training and the masking.
+    """
     columns = docs.columns
     rows = docs.select(F.struct(*columns).alias("_row"), F.coalesce(docs["text"].cast("string"), F.lit("")).alias("_text"))
-    model = train_classifier(with_spans(rows.select("_text")).select(F.explode(F.concat("_base", "_proposed")).alias("span")))
-    found = with_spans(rows).withColumn("_spans", F.array_sort(F.concat("_base", F.filter("_proposed", model.accepts))))
-    text = F.when(F.col("_row.text").isNotNull(), mask(F.col("_text"), F.col("_spans")))
-    return found.select(*(text.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in columns))
+    found = stage(docs.sparkSession, with_spans(rows).drop("_text"), "personal-data")
+    model = train_classifier(found.select(F.explode(F.concat("_base", "_proposed")).alias("span")))
+    spans = F.array_sort(F.concat("_base", F.filter("_proposed", model.accepts)))
+    masked = found.withColumn("_spans", spans).withColumn("_text", mask(F.col("_row.text").cast("string"), F.col("_spans")))
+    return masked.select(*((F.col("_text") if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in columns))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
@@ -15,6 +16,7 @@ from landfall.llm.quality_model import learn_quality, quality_scores, score_qual
 from landfall.llm.quality_rules import filter_by_rules, fit_rules, rule_verdicts
 from landfall.llm.statistics import text_statistics
 from landfall.tables import read_table
+from tests.llm.conftest import prose
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -112,3 +114,58 @@ def test_personal_data_equals_plain_patterns(spark, odd_docs, texts, no_docs):
     left = {r.doc_id: r.text for r in masked.collect()}
     assert left[12] == "call [PHONE] or mail [EMAIL]" and left[4] is None and left[9] == texts[9]
     assert mask_personal_data(no_docs).count() == 0
+
+
+def test_personal_data_of_a_text_with_many_matches(spark):
+    # Made-up addresses and numbers: a log of 20,000 lines in one text.
+    text = "\n".join(f"10.{k % 256}.{k // 256}.1 mail u{k}@example.org" if k % 3 else f"(555) 010-{k % 10_000:04} +1 555 010 {k % 10_000:04}"
+                     for k in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_personal_data(docs).first()
+    assert [(s.start, s.kind, s.end) for s in found.base] == plain_spans(text) and len(found.base) > 30_000
+    out, at = [], 0
+    for span in found.spans:
+        if span.start >= at:
+            out += [text[at:span.start], f"[{KINDS[span.kind].upper()}]"]
+        at = max(at, span.end)
+    assert mask_personal_data(docs).first().text == "".join(out) + text[at:]
+
+
+def test_every_language_is_learned(spark):
+    # Made-up languages: each has words of its own, written with letters that all of them share.
+    words = {f"l{k:03}": [prose(1_000 * k + j, 1) + prose(k, 1) for j in range(30)] for k in range(300)}
+    rows = [(40 * k + j, " ".join(own[j % 20:] + own[:9]), name) for k, (name, own) in enumerate(words.items()) for j in range(20)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(k, " ".join(own[3:25])) for k, own in enumerate(words.values())], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(asked, model).collect()} == dict(enumerate(words))
+
+
+def test_scores_equal_a_plain_backoff(spark):
+    rows = [(1, "the cat and the hat", "en"), (2, "die katze und der hut", "de"), (3, "the end", "en"), (4, "das ende", "de")]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    counts = {n: {"de": Counter(), "en": Counter()} for n in range(5)}
+    for _, text, lang in rows:
+        for word in text.split():
+            counts[0][lang][word] += 1
+            for n in range(1, 5):
+                counts[n][lang].update((word[k:k + n] + "$" * n)[:n] for k in range(len(word)))
+
+    def log_frequency(n: int, key: str, lang: str) -> float | None:
+        known = counts[n]["de"] | counts[n]["en"]
+        return math.log((counts[n][lang][key] + 0.5) / (counts[n][lang].total() + 0.5 * len(known) + 1)) if key in known else None
+
+    def score(text: str, lang: str) -> float:
+        total = 0.0
+        for word in text.split():
+            own = log_frequency(0, word, lang)
+            backed = [next((x for n in range(4, 0, -1) if (x := log_frequency(n, (word[k:k + n] + "$" * n)[:n], lang)) is not None), 0.0)
+                      for k in range(len(word))]
+            total += sum(backed) / len(word) if own is None else own
+        return total
+
+    asked = {1: "the hut", 2: "katzen", 3: "hats and cats", 4: "qqq", 5: "undo the dent"}
+    found = identify_languages(spark.createDataFrame(list(asked.items()), "doc_id long, text string"), model)
+    for row in found.collect():
+        de, en = (score(asked[row.doc_id], lang) for lang in ("de", "en"))
+        assert row.lang_pred == ("en" if en > de else "de")
+        assert math.isclose(row.lang_score, 1 / (1 + math.exp(-abs(de - en))), rel_tol=1e-5)
