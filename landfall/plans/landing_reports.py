@@ -71,22 +71,33 @@ def typed_columns(spark: SparkSession, sf_dir: str) -> list[str]:
     return [s.target_column for s in item_columns(spark, sf_dir)]
 
 
-def refresh_targets(parsed: DataFrame, columns: list[str], root: str) -> None:
-    """Load the runs in ``parsed`` into the item targets below ``root``, all or nothing per run.
+def stage_runs(parsed: DataFrame, columns: list[str], root: str) -> tuple[str, DataFrame]:
+    """Write the typed rows of the runs in ``parsed`` below ``root``, where no reader sees them yet.
 
-    The typed rows of all runs are staged in one write.  Each run is then counted on the staged
-    table, and those without a malformed record are published by one small table of runs.  Until
-    that is written, and for good if a run has a malformed record, readers see the rows published
-    before.
+    Returns the name of this load and, per run, its rows and malformed records as counted on the staged table.
     """
-    spark, load = parsed.sparkSession, f"load-{time.time_ns():020d}-{uuid.uuid4().hex}"
+    load = f"load-{time.time_ns():020d}-{uuid.uuid4().hex}"
     staged = f"{root}/rows/load={load}"
     parsed.select(*RUN_KEY, *columns, F.col("reason").isNotNull().alias("_malformed")).write.parquet(staged)
-    runs = (spark.read.parquet(staged).groupBy(*RUN_KEY)
-            .agg(F.count(F.lit(1)).alias("target_rows"), F.count_if("_malformed").alias("malformed")))
+    return load, (parsed.sparkSession.read.parquet(staged).groupBy(*RUN_KEY)
+                  .agg(F.count(F.lit(1)).alias("target_rows"), F.count_if("_malformed").alias("malformed")))
+
+
+def publish_runs(runs: DataFrame, load: str, root: str) -> None:
+    """Show readers the staged ``runs`` of a load: one small table switches them all."""
     runs.repartition(1).write.parquet(f"{root}/runs/load={load}")
 
 
+def refresh_targets(parsed: DataFrame, columns: list[str], root: str) -> None:
+    """Load the runs in ``parsed`` into the item targets below ``root``, all or nothing per run.
+
+    The typed rows of all runs are staged in one write, counted, and then published.  Until then, and
+    for good if a run has a malformed record, readers see the rows published before.
+    """
+    load, runs = stage_runs(parsed, columns, root)
+    publish_runs(runs, load, root)
+
+
 def published_runs(spark: SparkSession, root: str) -> DataFrame:
     """The runs whose rows are published, with the number of rows each loaded."""
     return spark.read.parquet(f"{root}/runs").where(F.col("malformed") == 0).drop("malformed")
