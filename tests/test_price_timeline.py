@@ -51,3 +51,8 @@ def test_one_item_with_many_overlapping_periods(spark):
     found = [tuple(r) for r in price_timeline(prices).collect()]
     assert len(found) == len(set(found)) and set(found) == plain_timeline(prices.collect())
     assert price_timeline(prices.limit(0)).count() == 0
+
+
+def test_blocks_of_a_price_list_are_not_broadcast(spark, sf_small):
+    plan = price_list_timeline(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
