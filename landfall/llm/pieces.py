@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import slices
 from landfall.llm.documents import documents
+from landfall.session import stage
 
 MARK = "▁"  # stands for a space within pieces
 State = tuple[str, int]  # a piece, and how many characters of it lie behind the border
@@ -279,9 +280,13 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, n_pieces, ids and decoded (the text that the ids give back) with ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``."""
+    """doc_id, n_pieces, ids and decoded (the text that the ids give back) with ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
+
+    The ids are written once before they are decoded: a task that did both would keep two Python workers, each with the model.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_texts(encode_texts(docs, model), model).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "decoded")
+    encoded = stage(docs.sparkSession, encode_texts(docs, model), "piece-ids")
+    return decode_texts(encoded, model).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "decoded")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

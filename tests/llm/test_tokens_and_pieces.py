@@ -8,7 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from landfall.llm.pieces import MARK, Pieces, decode_texts, encode_between, encode_texts, settle, transfer
+from landfall.llm.pieces import MARK, Pieces, decode_texts, encode_between, encode_documents, encode_texts, settle, transfer
 from landfall.llm.token_counts import PrefixTable, TokenCounter, Vocabulary, count_tokens
 
 PARTS = ["a", "the", " ", "  ", "\n", "\t", "'s", "'re", "'r", "'", "!", "12", "é", "日", "🎈", "<|endoftext|>", "<|end", "ing", "-----", "'ll", "e", MARK, "xx"]
@@ -73,3 +73,10 @@ def test_round_trip_of_odd_rows(odd_docs, texts, no_docs, folder):
     for row in found:
         assert row.decoded == (texts[row.doc_id] or "") and row.ids == library.encode(texts[row.doc_id] or "")
     assert encode_texts(no_docs, model).count() == 0
+
+
+def test_no_task_encodes_and_decodes(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    found = encode_documents(docs)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.decoded for r in found.collect()} == {1: "one text", 2: ""}
