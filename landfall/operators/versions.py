item_scd2_history: cut only items with very many versions into days

Symptom: the history of item versions wrote 242 MB of shuffle data and read 381 MB for 1.2 million captured rows (a 0.05 GB table).
Evidence: most items change at most once a day, so the summary with one row per item and day was nearly as large as the versions (854,670 rows for 950,000 versions); it was built from a second pass over all captured rows and shuffled three times.
Fix: an item's versions stay together unless the item has over 10,000 captured rows and is among the busiest, at most one per shuffle partition; only those items are still cut into days and summarized. A count of rows per item finds them first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 426 s, shuffle 2.40 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.50 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 252 -> 201 MB; at 6 GB of input CPU 2468 -> 1333 s, shuffle 14.72 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 3.00 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 660 -> 440 s, shuffle 2.33 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.49 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 252 -> 201 MB.

@@ -10,7 +10,8 @@ binary order).
 One item may hold a large share of all rows (a charge re-priced all day long),
 so nothing here puts all rows of an item into one task: de-duplication groups
 by the version key, "latest per item" is a partially aggregated ``max`` of a
-struct, and neighbours in version order are found within day buckets.
+struct, and neighbours in version order are found within day buckets where an
+item has very many rows.
 """
 
 from __future__ import annotations
@@ -62,32 +63,52 @@ def latest_per_item(versions: DataFrame, columns: list[str]) -> DataFrame:
             .select("item_no", *[F.col(f"last.v_{c}").alias(c) for c in columns], "versions", "captures"))
 
 
+def is_busy_item(changes: DataFrame, least: int = 10_000) -> Column:
+    """Whether ``item_no`` has so many rows in ``changes`` that they should not share one task.
+
+    Counts the rows per item and names the busiest items with more than ``least`` rows, at most one
+    per shuffle partition.  Any other item has no more rows than that or than an average partition.
+    """
+    partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = (changes.groupBy("item_no").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
+               .orderBy(F.desc("n"), "item_no").limit(partitions))
+    return F.col("item_no").isin([r.item_no for r in busiest.collect()])
+
+
 def with_neighbor(df: DataFrame, key: list[str], order: list[str], carry: list[str], bucket: Column,
-                  direction: str = "previous", name: str = "neighbor") -> DataFrame:
+                  direction: str = "previous", name: str = "neighbor", cut: Column | None = None) -> DataFrame:
     """Add ``name``: a struct of ``carry`` from the previous (or next) row of the same key.
 
     Rows are cut into buckets (``bucket`` must not decrease along ``order``, e.g.
     the day of the first order column).  Neighbours inside a bucket come from a
     window over ``key + bucket``; the first (last) row of a bucket takes the last
     (first) row of the nearest earlier (later) bucket, from a per-bucket summary
-    with one row per bucket.  No window ever spans a whole key.
+    with one row per bucket.
+
+    ``cut`` is a condition on the key: only keys that meet it are cut, by default all.  Any other key
+    is one bucket and needs no summary, which saves most of the work where buckets hold few rows.
+    Rows without a key or bucket are left out.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     step = F.lag if direction == "previous" else F.lead
     edge = F.max if direction == "previous" else F.min
     payload = F.struct(*[F.col(c) for c in carry])
+    cut = F.lit(True) if cut is None else cut
     rows = df.withColumn("_bucket", bucket)
+    for c in [*key, "_bucket"]:
+        rows = rows.where(F.col(c).isNotNull())
+    rows = rows.withColumn("_bucket", F.when(cut, F.col("_bucket")))
 
     in_bucket = Window.partitionBy(*key, "_bucket").orderBy(*order)
     inner = rows.withColumn("_inner", step(payload).over(in_bucket))
 
     per_key = Window.partitionBy(*key).orderBy("_bucket")
-    summary = (rows.groupBy(*key, "_bucket")
+    summary = (rows.where(cut).groupBy(*key, "_bucket")
                .agg(edge(F.struct(*[F.col(c) for c in order], payload.alias("p"))).alias("_edge"))
                .withColumn("_outer", step(F.col("_edge.p")).over(per_key))
                .drop("_edge"))
-    return (inner.join(summary, [*key, "_bucket"])
+    return (inner.join(summary, [*key, "_bucket"], "left")
             .withColumn(name, F.coalesce("_inner", "_outer"))
             .drop("_inner", "_outer", "_bucket"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.temporal import ntz_literal
 from landfall.operators.ledger import seconds_between
 from landfall.operators.versions import (VERSION_KEY, VERSION_ORDER, capture_versions, day_bucket,
-                                         latest_per_item, with_neighbor)
+                                         is_busy_item, latest_per_item, with_neighbor)
 from landfall.tables import read_table
 
 DEFAULT_RUN_TIME = dt.datetime(2026, 7, 1, 1, 30, 0)
@@ -61,7 +61,8 @@ def late_captures(spark: SparkSession, sf_dir: str, max_delay_hours: int = 168)
 def item_scd2_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type-2 history: each version with the interval in which it was current."""
     hist = with_neighbor(_versions(spark, sf_dir), ["item_no"], VERSION_ORDER, ["last_datetime_modified"],
-                         day_bucket(), direction="next", name="following")
+                         day_bucket(), direction="next", name="following",
+                         cut=is_busy_item(read_table(spark, sf_dir, "item_changes")))
     return hist.select("item_no", "row_version", F.col("last_datetime_modified").alias("valid_from"),
                        F.col("following.last_datetime_modified").alias("valid_to"),
                        F.col("following").isNull().alias("is_current"),
