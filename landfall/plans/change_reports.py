price_change_history, daily_price_changes: cut only items with very many versions into days

Symptom: price_change_history wrote 250 MB of shuffle data and read 388 MB for 1.2 million captured rows (a 0.05 GB table); daily_price_changes 251 and 389 MB.
Evidence: to find an item's previous price, both reports summarized every item and day, 854,670 rows for 950,000 versions, from a second pass over all captured rows.
Fix: both keep the versions of an item together, and cut only the busiest items into days, as item_scd2_history does.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 630 -> 425 s, shuffle 2.49 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.51 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2360 -> 1304 s, shuffle 15.28 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 3.08 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 609 -> 414 s, shuffle 2.40 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.temporal import ntz_literal
@@ -69,10 +69,13 @@ def item_scd2_history(spark: SparkSession, sf_dir: str) -> DataFrame:
                        "description", "unit_price", "blocked")
 
 
-def price_changes(versions: DataFrame) -> DataFrame:
-    """Versions whose unit price differs from the item's previous version (null-safe)."""
+def price_changes(versions: DataFrame, cut: Column | None = None) -> DataFrame:
+    """Versions whose unit price differs from the item's previous version (null-safe).
+
+    ``cut`` tells which items have too many versions for one task; by default any may.
+    """
     hist = with_neighbor(versions, ["item_no"], VERSION_ORDER, ["unit_price"], day_bucket(),
-                         direction="previous", name="before")
+                         direction="previous", name="before", cut=cut)
     return (hist.where(F.col("before").isNotNull()
                        & ~F.col("unit_price").eqNullSafe(F.col("before.unit_price")))
             .select("item_no", "row_version", F.col("last_datetime_modified").alias("changed_at"),
@@ -82,12 +85,12 @@ def price_changes(versions: DataFrame) -> DataFrame:
 
 def price_change_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every change of an item's unit price between consecutive versions, with who made it."""
-    return price_changes(_versions(spark, sf_dir))
+    return price_changes(_versions(spark, sf_dir), cut=is_busy_item(read_table(spark, sf_dir, "item_changes")))
 
 
 def daily_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price changes and re-priced items per day."""
-    return (price_changes(_versions(spark, sf_dir))
+    return (price_changes(_versions(spark, sf_dir), cut=is_busy_item(read_table(spark, sf_dir, "item_changes")))
             .groupBy(F.to_date("changed_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("price_changes"), F.count_distinct("item_no").alias("items_changed")))
 

@@ -65,11 +65,12 @@ def test_neighbors_do_not_depend_on_which_keys_are_cut(spark, cut):
         assert {r.v: r.n and tuple(r.n) for r in got} == want and len(got) == len(want)
 
 
-@pytest.mark.parametrize("query,sql", [(C.item_scd2_history, C.SCD2_HISTORY_SQL)])
+@pytest.mark.parametrize("query,sql", [(C.item_scd2_history, C.SCD2_HISTORY_SQL), (C.price_change_history, C.PRICE_CHANGES_SQL),
+                                       (C.daily_price_changes, C.DAILY_PRICE_CHANGES_SQL)])
 def test_reports_with_a_busy_item(spark, changes_folder, query, sql):
     assert_same(query(spark, changes_folder), duck(changes_folder), sql)
 
 
-@pytest.mark.parametrize("query,most", [(C.item_scd2_history, 2)])
+@pytest.mark.parametrize("query,most", [(C.item_scd2_history, 2), (C.price_change_history, 2), (C.daily_price_changes, 4)])
 def test_ordinary_items_are_shuffled_by_version_and_by_item_only(spark, sf_tiny, query, most):
     assert exchanges(query(spark, sf_tiny)) <= most
