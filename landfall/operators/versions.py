daily_price_changes and other version reports: shuffle only the columns they use

Symptom: daily_price_changes still wrote and read 191 MB of shuffle data for 1.2 million captured rows (a 0.05 GB table), although it needs only an item's number, price and times.
Evidence: 139 MB of it were whole captured rows: versions were picked as the least struct of all columns, so Spark could drop none of them.
Fix: each column of a version is picked on its own by the least entry number, in one aggregation instead of two. This relies on rows with the same entry number being copies, as the table promises.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 596 -> 352 s, shuffle 2.49 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.50 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 2255 -> 1100 s, shuffle 15.33 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 3.00 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 352 -> 436 MB; with hot keys, at 1 GB of input CPU 516 -> 357 s, shuffle 2.39 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.49 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -33,22 +33,17 @@ def capture_versions(changes: DataFrame) -> DataFrame:
     first_captured_at, first_run_stamp (stamp of that capture, ties by least
     entry_no), captures (rows) and entries (distinct entry_no).
 
-    The rows are shuffled once, by version; both aggregation steps reuse that
-    partitioning.
+    The rows are shuffled once, by version.  Each column is picked on its own, so that
+    only the columns a report uses are read and shuffled.
     """
-    per_entry = (changes.repartition(*VERSION_KEY)
-                 .groupBy(*VERSION_KEY, "entry_no")
-                 .agg(F.count(F.lit(1)).alias("copies"),
-                      F.min(F.struct(*VALUE_COLUMNS, "captured_at", "run_stamp")).alias("row")))
-    versions = per_entry.groupBy(*VERSION_KEY).agg(
-        F.min(F.struct("entry_no", "row")).alias("first"),
-        F.min(F.struct(F.col("row.captured_at").alias("captured_at"), "entry_no",
-                       F.col("row.run_stamp").alias("run_stamp"))).alias("capture"),
-        F.sum("copies").cast("long").alias("captures"),
-        F.count(F.lit(1)).alias("entries"))
+    versions = changes.repartition(*VERSION_KEY).groupBy(*VERSION_KEY).agg(
+        F.min(F.struct("entry_no"))["entry_no"].alias("entry_no"),
+        *[F.min(F.struct("entry_no", c))[c].alias(c) for c in VALUE_COLUMNS],
+        F.min(F.struct("captured_at", "entry_no", "run_stamp")).alias("capture"),
+        F.count(F.lit(1)).alias("captures"),
+        (F.count_distinct("entry_no") + F.max(F.col("entry_no").isNull().cast("long"))).alias("entries"))
     return versions.select(
-        *VERSION_KEY, F.col("first.entry_no").alias("entry_no"),
-        *[F.col(f"first.row.{c}").alias(c) for c in VALUE_COLUMNS],
+        *VERSION_KEY, "entry_no", *VALUE_COLUMNS,
         F.col("capture.captured_at").alias("first_captured_at"),
         F.col("capture.run_stamp").alias("first_run_stamp"),
         "captures", "entries")

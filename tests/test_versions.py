@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.versions import is_busy_item, with_neighbor
+from landfall.operators.versions import capture_versions, is_busy_item, with_neighbor
 from landfall.plans import change_reports as C
 from landfall.tables import read_table
 from tests.compare import assert_same, duck
@@ -65,8 +65,26 @@ def test_neighbors_do_not_depend_on_which_keys_are_cut(spark, cut):
         assert {r.v: r.n and tuple(r.n) for r in got} == want and len(got) == len(want)
 
 
-@pytest.mark.parametrize("query,sql", [(C.item_scd2_history, C.SCD2_HISTORY_SQL), (C.price_change_history, C.PRICE_CHANGES_SQL),
-                                       (C.daily_price_changes, C.DAILY_PRICE_CHANGES_SQL)])
+def test_versions_of_repeated_rows_and_rows_without_keys(spark, changes_folder):
+    # Made up for the test: a row delivered twice, a later capture, and rows without entry number, item or row version.
+    rows = [(1, "a", b"1", None), (1, "a", b"1", None), (2, "a", b"1", "later"), (None, "a", b"2", "x"), (3, "a", b"2", "y"),
+            (4, None, b"1", "z"), (5, "a", None, None)]
+    keys = spark.createDataFrame(rows, "entry_no long, item_no string, row_version binary, description string")
+    rest = read_table(spark, changes_folder, "item_changes").limit(1).drop(*keys.columns)
+    got = capture_versions(keys.crossJoin(rest)).select("item_no", "row_version", "entry_no", "description", "captures", "entries").collect()
+    assert {(r.item_no, r.row_version and bytes(r.row_version)): tuple(r)[2:] for r in got} == {
+        ("a", b"1"): (1, None, 3, 2), ("a", b"2"): (None, "x", 2, 2), (None, b"1"): (4, "z", 1, 1), ("a", None): (5, None, 1, 1)}
+    assert capture_versions(keys.crossJoin(rest).limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("query,unused", [(C.item_scd2_history, "vendor_no"), (C.price_change_history, "description"),
+                                          (C.daily_price_changes, "last_modified_by_user")])
+def test_reports_read_only_the_columns_they_use(spark, sf_tiny, query, unused):
+    assert unused not in query(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query,sql", [(C.change_capture_dedup, C.CAPTURE_DEDUP_SQL), (C.item_scd2_history, C.SCD2_HISTORY_SQL),
+                                       (C.price_change_history, C.PRICE_CHANGES_SQL), (C.daily_price_changes, C.DAILY_PRICE_CHANGES_SQL)])
 def test_reports_with_a_busy_item(spark, changes_folder, query, sql):
     assert_same(query(spark, changes_folder), duck(changes_folder), sql)
 
